@@ -19,6 +19,44 @@ USES: dict[str, tuple[str, ...]] = {
     "dim_customers": ("silver_crm_customers", "silver_erp_customers", "silver_erp_locations"),
     "dim_products": ("silver_crm_products", "silver_erp_categories"),
     "fct_sales": ("silver_crm_sales", "dim_customers", "dim_products"),
+    "check_customer_key": ("silver_crm_customers",),
+    "check_customer_spaces": ("silver_crm_customers",),
+    "profile_marital_status": ("silver_crm_customers",),
+    "check_product_key": ("silver_crm_products",),
+    "check_product_spaces": ("silver_crm_products",),
+    "check_product_cost": ("silver_crm_products",),
+    "profile_product_line": ("silver_crm_products",),
+    "check_product_dates": ("silver_crm_products",),
+    "check_sales_dates": ("silver_crm_sales",),
+    "check_sales_amounts": ("silver_crm_sales",),
+    "check_birthdates": ("silver_erp_customers",),
+    "profile_gender": ("silver_erp_customers",),
+    "profile_country": ("silver_erp_locations",),
+    "check_category_spaces": ("silver_erp_categories",),
+    "profile_maintenance": ("silver_erp_categories",),
+    "fct_enriched": ("fct_sales",),
+    "current_products_by_category_line": ("dim_products",),
+    "sales_by_country_category_year": ("fct_enriched",),
+    "customer_behavior": ("fct_sales",),
+    "monthly_sales_trend": ("fct_sales",),
+    "customer_segments": ("customer_behavior",),
+    "rfm_scores": ("customer_behavior",),
+    "top_products_per_category": ("fct_enriched",),
+    "top_customers_per_country": ("fct_enriched",),
+    "category_share_by_year": ("fct_enriched",),
+    "customer_age_band_sales": ("fct_enriched",),
+    "gender_marital_sales": ("fct_enriched",),
+    "product_line_yoy_growth": ("fct_enriched",),
+    "order_summary": ("fct_sales",),
+    "fulfilment_lead_times": ("silver_crm_sales",),
+    "repeat_purchase_cohorts": ("fct_sales",),
+    "product_pair_affinity": ("fct_sales",),
+    "unmatched_fact_keys": ("fct_sales",),
+    "dimension_key_fanout": ("dim_customers", "dim_products"),
+    "unmatched_erp_customers": ("silver_crm_customers", "silver_erp_customers", "silver_erp_locations"),
+    "late_entered_orders": ("silver_crm_sales",),
+    "sales_fact_point_in_time": ("silver_crm_sales", "silver_crm_products"),
+    "gross_margin_by_category_year": ("sales_fact_point_in_time",),
 }
 
 

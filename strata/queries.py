@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, silver
-from strata.session import DEFAULT_AS_OF
+from strata.plans import checks, gold, history, reports, silver
+from strata.session import DEFAULT_AS_OF, scratch_dir
 from strata.sources.tables import read_raw
 
 AS_OF = DEFAULT_AS_OF
@@ -60,3 +60,189 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.fct_sales(silver_crm_sales(spark, source_dir),
                           dim_customers(spark, source_dir), dim_products(spark, source_dir))
+
+
+# ---------------------------------------------------------- quality checks
+
+def _silver_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from strata.sources.tables import read_raw_tables
+    return silver.build_silver(read_raw_tables(spark, source_dir), AS_OF)
+
+
+def check_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_customer_key(silver_crm_customers(spark, source_dir))
+
+
+def check_customer_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_customer_spaces(silver_crm_customers(spark, source_dir))
+
+
+def profile_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_marital_status(silver_crm_customers(spark, source_dir))
+
+
+def check_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_key(silver_crm_products(spark, source_dir))
+
+
+def check_product_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_spaces(silver_crm_products(spark, source_dir))
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_cost(silver_crm_products(spark, source_dir))
+
+
+def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_product_line(silver_crm_products(spark, source_dir))
+
+
+def check_product_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_dates(silver_crm_products(spark, source_dir))
+
+
+def check_raw_due_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_raw_due_date(read_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_dates(silver_crm_sales(spark, source_dir))
+
+
+def check_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_amounts(silver_crm_sales(spark, source_dir))
+
+
+def check_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_birthdates(silver_erp_customers(spark, source_dir), AS_OF)
+
+
+def profile_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_gender(silver_erp_customers(spark, source_dir))
+
+
+def profile_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_country(silver_erp_locations(spark, source_dir))
+
+
+def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_category_spaces(silver_erp_categories(spark, source_dir))
+
+
+def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_maintenance(silver_erp_categories(spark, source_dir))
+
+
+def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All sixteen checks, with each check's rows stored under a new review
+    folder in the session's shared checkpoint folder."""
+    tables = {k: v.persist() for k, v in _silver_tables(spark, source_dir).items()}
+    review = scratch_dir(spark, "quality-review")
+    return checks.run_quality_checks(spark, tables, read_raw(spark, source_dir, "crm_sales_details"),
+                                     AS_OF, review_dir=review)
+
+
+# ----------------------------------------------------------------- reports
+
+def _fact(spark: SparkSession, source_dir: str, customer_attrs=(), product_attrs=()) -> DataFrame:
+    """The sales fact carrying the named dimension attributes."""
+    return gold.fct_sales_enriched(silver_crm_sales(spark, source_dir),
+                                   dim_customers(spark, source_dir), dim_products(spark, source_dir),
+                                   customer_attrs, product_attrs)
+
+
+def _behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_behavior(_fact(spark, source_dir), AS_OF)
+
+
+def current_products_by_category_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.current_products_by_category_line(dim_products(spark, source_dir))
+
+
+def sales_by_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_country_category_year(_fact(spark, source_dir, ["country"], ["category"]))
+
+
+def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _behavior(spark, source_dir)
+
+
+def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_sales_trend(_fact(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_segments(_behavior(spark, source_dir))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rfm_scores(_behavior(spark, source_dir))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_per_category(
+        _fact(spark, source_dir, (), ["category", "product_name"]))
+
+
+def top_customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers_per_country(
+        _fact(spark, source_dir, ["country", "customer_number"], ()))
+
+
+def category_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_share_by_year(_fact(spark, source_dir, (), ["category"]))
+
+
+def customer_age_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_age_band_sales(_fact(spark, source_dir, ["birthdate"], ()), AS_OF)
+
+
+def gender_marital_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.gender_marital_sales(_fact(spark, source_dir, ["gender", "marital_status"], ()))
+
+
+def product_line_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_line_yoy_growth(_fact(spark, source_dir, (), ["product_line"]))
+
+
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_summary(_fact(spark, source_dir))
+
+
+def fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.fulfilment_lead_times(silver_crm_sales(spark, source_dir))
+
+
+def repeat_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_purchase_cohorts(_fact(spark, source_dir))
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_pair_affinity(_fact(spark, source_dir), min_orders=3)
+
+
+def unmatched_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unmatched_fact_keys(_fact(spark, source_dir))
+
+
+def dimension_key_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.dimension_key_fanout(dim_customers(spark, source_dir), dim_products(spark, source_dir))
+
+
+def unmatched_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unmatched_erp_customers(silver_crm_customers(spark, source_dir),
+                                           silver_erp_customers(spark, source_dir),
+                                           silver_erp_locations(spark, source_dir))
+
+
+def late_entered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_entered_orders(silver_crm_sales(spark, source_dir))
+
+
+def sales_fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.sales_fact_point_in_time(silver_crm_sales(spark, source_dir),
+                                            silver_crm_products(spark, source_dir))
+
+
+def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.gross_margin_by_category_year(sales_fact_point_in_time(spark, source_dir))
