@@ -57,6 +57,11 @@ USES: dict[str, tuple[str, ...]] = {
     "late_entered_orders": ("silver_crm_sales",),
     "sales_fact_point_in_time": ("silver_crm_sales", "silver_crm_products"),
     "gross_margin_by_category_year": ("sales_fact_point_in_time",),
+    "quarantine_bad_feed_rows": ("feed_line_checks",),
+    "load_bronze": ("feed_line_checks",),
+    "load_silver": ("silver_crm_customers", "silver_crm_products", "silver_crm_sales",
+                    "silver_erp_customers", "silver_erp_locations", "silver_erp_categories"),
+    "publish_gold": ("fct_sales",),
 }
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, history, reports, silver
+from strata.plans import checks, gold, history, jobs, reports, silver
 from strata.session import DEFAULT_AS_OF, scratch_dir
 from strata.sources.tables import read_raw
 
@@ -246,3 +246,45 @@ def sales_fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.gross_margin_by_category_year(sales_fact_point_in_time(spark, source_dir))
+
+
+# -------------------------------------------------------------------- loads
+
+def _feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.sources.tables import read_table
+    return read_table(spark, source_dir, "feed_lines")
+
+
+def _new_store(spark: SparkSession, purpose: str):
+    from strata.sources.store import TableStore
+    return TableStore(spark, scratch_dir(spark, purpose))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivery in ``feed_lines`` into a new table store (error cap 10)."""
+    store = _new_store(spark, "warehouse")
+    return jobs.load_bronze(spark, _feed_lines(spark, source_dir), store, jobs.run_id_for(AS_OF, "bronze"),
+                            max_errors=10)
+
+
+def quarantine_bad_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.sources.feeds import parse_lines, rejected_lines
+    return rejected_lines(parse_lines(_feed_lines(spark, source_dir)))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse the raw tables of ``source_dir`` into a new table store."""
+    from strata.sources.tables import read_raw_tables
+    store = _new_store(spark, "warehouse")
+    return jobs.load_silver(spark, store, jobs.run_id_for(AS_OF, "silver"), AS_OF,
+                            raw_tables=read_raw_tables(spark, source_dir))
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse the raw tables of ``source_dir`` and publish the star schema
+    into a new table store."""
+    from strata.sources.tables import read_raw_tables
+    store = _new_store(spark, "warehouse")
+    run_id = jobs.run_id_for(AS_OF, "gold")
+    jobs.load_silver(spark, store, run_id, AS_OF, raw_tables=read_raw_tables(spark, source_dir))
+    return jobs.publish_gold(spark, store, run_id)

@@ -12,7 +12,7 @@ from strata.schemas import RAW_TABLES
 from strata.plans.sql import reference_sql
 
 
-def duckdb_rows(source_dir: str, sql: str, tables=RAW_TABLES):
+def duckdb_rows(source_dir: str, sql: str, tables=(*RAW_TABLES, "feed_lines")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
