@@ -18,6 +18,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -45,6 +46,33 @@ RUN_LOG_SCHEMA = StructType([
 ])
 
 
+_CONDITION = re.compile(r"\[([A-Z0-9_]+(?:\.[A-Z0-9_]+)*)\]")
+_SQL_STATE = re.compile(r"SQLSTATE: ([0-9A-Z]{5})")
+
+
+def error_details(error: BaseException) -> tuple[str, str | None, str | None]:
+    """(message, error class, SQL state) of a failure.
+
+    Spark errors carry an error class (condition) and SQL state; errors
+    raised in the JVM and not converted on the Python side are read through
+    their Java exception; other errors give their Python type name.
+    """
+    condition = getattr(error, "getCondition", None)
+    if callable(condition):
+        message = getattr(error, "getMessage", lambda: str(error))()
+        return message, condition(), error.getSqlState()
+    java = getattr(error, "java_exception", None)
+    if java is not None:
+        message = str(java.getMessage())
+        try:
+            return message, java.getCondition(), java.getSqlState()
+        except Exception:  # not a Spark error class; fall back to the text
+            found, state = _CONDITION.search(message), _SQL_STATE.search(message)
+            return message, found.group(1) if found else java.getClass().getName(), \
+                state.group(1) if state else None
+    return str(error), type(error).__name__, None
+
+
 @dataclass(frozen=True)
 class StagedTable:
     layer: str
@@ -133,9 +161,7 @@ class TableStore:
         """Append one row to the run log."""
         message = cls = state = None
         if error is not None:
-            message = str(error)
-            cls = getattr(error, "getCondition", lambda: None)() or type(error).__name__
-            state = getattr(error, "getSqlState", lambda: None)()
+            message, cls, state = error_details(error)
         row = (run_id, step, layer, table_name, action, rows, float(seconds), status, message, cls,
                state, dt.datetime.now(dt.timezone.utc), time.time_ns())
         (self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1)
