@@ -20,15 +20,28 @@ from strata.session import DEFAULT_AS_OF
 AUDIT = "dwh_create_date"
 
 
+# Order deciding the newest customer version: latest create date (nulls
+# last), then the remaining columns in schema order, all descending.
+CUSTOMER_VERSION_ORDER = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
+                          "cst_marital_status", "cst_gndr"]
+
+
+def newest_customer_versions(raw: DataFrame) -> DataFrame:
+    """One raw row per non-null ``cst_id``: its newest version."""
+    return latest_per_key(raw, "cst_id", CUSTOMER_VERSION_ORDER)
+
+
 def silver_crm_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Drop null ids, keep the newest version per id, trim names, decode codes.
 
     The newest version has the latest ``cst_create_date`` (nulls last); ties
     go to the greatest remaining columns in schema order.
     """
-    order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
-             "cst_marital_status", "cst_gndr"]
-    latest = latest_per_key(raw, "cst_id", order)
+    return decode_customers(newest_customer_versions(raw), as_of)
+
+
+def decode_customers(latest: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Trim names and decode codes of already de-duplicated raw customer rows."""
     return latest.select(
         "cst_id", "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),

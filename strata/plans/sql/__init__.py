@@ -62,6 +62,10 @@ USES: dict[str, tuple[str, ...]] = {
     "load_silver": ("silver_crm_customers", "silver_crm_products", "silver_crm_sales",
                     "silver_erp_customers", "silver_erp_locations", "silver_erp_categories"),
     "publish_gold": ("fct_sales",),
+    "delivered_customers": ("feed_line_checks",),
+    "merge_customer_delivery": ("delivered_customers",),
+    "delivered_sales": ("feed_line_checks",),
+    "merge_sales_corrections": ("silver_crm_sales", "delivered_sales"),
 }
 
 

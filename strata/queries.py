@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, history, jobs, reports, silver
+from strata.plans import checks, estimates, gold, history, jobs, merges, reports, silver
 from strata.session import DEFAULT_AS_OF, scratch_dir
 from strata.sources.tables import read_raw
 
@@ -288,3 +288,41 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     run_id = jobs.run_id_for(AS_OF, "gold")
     jobs.load_silver(spark, store, run_id, AS_OF, raw_tables=read_raw_tables(spark, source_dir))
     return jobs.publish_gold(spark, store, run_id)
+
+
+# ------------------------------------------------------------------ merges
+
+def check_duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return merges.check_duplicate_sales_lines(read_raw(spark, source_dir, "crm_sales_details"))
+
+
+def merge_customer_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed customers after the customer lines delivered in ``feed_lines``."""
+    delivered = merges.delivered_rows(_feed_lines(spark, source_dir), "crm_cust_info")
+    return merges.merge_customer_delivery(read_raw(spark, source_dir, "crm_cust_info"), delivered, AS_OF)
+
+
+def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales after the order lines delivered in ``feed_lines``."""
+    delivered = merges.delivered_rows(_feed_lines(spark, source_dir), "crm_sales_details")
+    return merges.merge_sales_corrections(silver_crm_sales(spark, source_dir),
+                                          silver.silver_crm_sales(delivered, AS_OF))
+
+
+# --------------------------------------------------------------- estimates
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(_fact(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(reports.order_summary(_fact(spark, source_dir)))
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.sources.tables import read_raw_tables
+    return estimates.approx_column_profile(read_raw_tables(spark, source_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_products(read_raw(spark, source_dir, "crm_sales_details"))
