@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, estimates, gold, history, jobs, merges, reports, silver
+from strata.plans import checks, estimates, gold, history, jobs, merges, models, reports, silver
 from strata.session import DEFAULT_AS_OF, scratch_dir
 from strata.sources.tables import read_raw
 
@@ -326,3 +326,13 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.approx_heavy_hitter_products(read_raw(spark, source_dir, "crm_sales_details"))
+
+
+# ------------------------------------------------------------------ models
+
+def kmeans_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.kmeans_customer_segments(_behavior(spark, source_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.monthly_sales_forecast(models.monthly_sales(_fact(spark, source_dir)), horizon=6)
