@@ -7,6 +7,7 @@ Eleven ``check_*`` queries return offending rows and pass when empty; five
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,13 +155,17 @@ def run_quality_checks(spark: SparkSession, silver_tables: dict[str, DataFrame],
     are one union of sixteen aggregates, computed in a single job.
     """
     results = check_results(silver_tables, raw_sales, as_of)
+    if review_dir:
+        def store(name: str) -> None:
+            results[name].write.mode("errorifexists").parquet(f"{review_dir.rstrip('/')}/{name}")
+
+        # Independent jobs, submitted together so small checks do not queue.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(store, list(results)))
+        results = {name: spark.read.parquet(f"{review_dir.rstrip('/')}/{name}") for name in results}
     parts = []
     for name, df in results.items():
         kind = CHECKS[name][0]
-        if review_dir:
-            path = f"{review_dir.rstrip('/')}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            df = spark.read.parquet(path)
         counted = df.agg(F.count(F.lit(1)).alias("result_rows"))
         parts.append(counted.select(
             F.lit(name).alias("check_name"), F.lit(kind).alias("kind"), "result_rows",

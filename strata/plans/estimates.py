@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from strata.functions.rules import norm
 from strata.operators.sketches import approx_distinct, approx_percentiles, column_profile
@@ -14,7 +15,7 @@ def approx_distinct_customers_by_month(fact: DataFrame) -> DataFrame:
     """Lines and estimated distinct buying customers per month."""
     return (fact.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
             .groupBy(F.trunc("order_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("lines"), approx_distinct("customer_key").alias("approx_customers")))
+            .agg(F.count(F.lit(1)).alias("lines"), approx_distinct("customer_key", LongType()).alias("approx_customers")))
 
 
 def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:

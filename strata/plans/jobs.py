@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,26 @@ def _step(store: TableStore, run_id: str, step: str, layer: str | None, table: s
         return fn(), time.perf_counter() - start
     except Exception as err:
         store.log(run_id, step, layer, table, "failed", None, time.perf_counter() - start, "failed", err)
+        store.flush_log()
         raise
 
 
+def _in_parallel(items: list, fn) -> list:
+    """Run ``fn`` on every item from concurrent threads, so that independent
+    Spark jobs share the cluster instead of queueing behind each other.
+    Results keep the order of ``items``; the first error (in that order) is
+    raised after all have finished."""
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(len(items), 8)) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        wait(futures)
+    for f in futures:
+        if f.exception() is not None:
+            raise f.exception()
+    return [f.result() for f in futures]
+
+
 # ------------------------------------------------------------------- raw
 
 SUMMARY_SCHEMA = StructType([
@@ -100,21 +118,29 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id
         store.commit([staged], run_id)
         store.log(run_id, "quarantine", QUARANTINE, "rejected_lines", "written", staged.rows, secs)
 
+    to_write = []
     for table in RAW_TABLES:
         if table not in delivered:
             continue
         if table in failed:
             store.log(run_id, "load_bronze", RAW, table, "left_unchanged", 0, 0.0, "failed")
-            continue
-        if (RAW, table) in skip:
-            store.log(run_id, "load_bronze", RAW, table, "skipped", None, 0.0)
-            continue
+        elif (RAW, table) in skip:
+            store.log(run_id, "load_bronze", RAW, table, "skipped", store.current()[(RAW, table)].rows, 0.0)
+        else:
+            to_write.append(table)
+
+    def write(table: str) -> None:
         staged, secs = _step(store, run_id, "load_bronze", RAW, table,
-                             lambda t=table: store.stage(typed_rows(parsed, t), RAW, t, run_id))
+                             lambda: store.stage(typed_rows(parsed, table), RAW, table, run_id))
         hook("staged", RAW, table)
         store.commit([staged], run_id)
         store.log(run_id, "load_bronze", RAW, table, "written", staged.rows, secs)
         hook("committed", RAW, table)
+
+    try:
+        _in_parallel(to_write, write)
+    finally:
+        store.flush_log()
     return spark.createDataFrame([tuple(r) for r in files], SUMMARY_SCHEMA)
 
 
@@ -150,21 +176,27 @@ def load_silver(spark: SparkSession, store: TableStore, run_id: str, as_of: dt.d
     def _raw(table: str) -> DataFrame:
         return raw_tables[table] if raw_tables is not None else store.read(RAW, table)
 
-    for table, build in SILVER_BUILDERS.items():
+    def load(table: str) -> tuple[str, int]:
         if (CLEANSED, table) in skip:
             rows = store.current()[(CLEANSED, table)].rows
             store.log(run_id, "load_silver", CLEANSED, table, "skipped", rows, 0.0)
-            out.append((table, rows))
-            continue
+            return table, rows
+        build = SILVER_BUILDERS[table]
         staged, secs = _step(store, run_id, "load_silver", CLEANSED, table,
-                             lambda t=table, b=build: store.stage(b(_raw(t), as_of), CLEANSED, t, run_id))
+                             lambda: store.stage(build(_raw(table), as_of), CLEANSED, table, run_id))
         hook("staged", CLEANSED, table)
         store.commit([staged], run_id)
         store.log(run_id, "load_silver", CLEANSED, table, "written", staged.rows, secs)
         hook("committed", CLEANSED, table)
-        out.append((table, staged.rows))
+        return table, staged.rows
+
+    try:
+        out = _in_parallel(list(SILVER_BUILDERS), load)
+    finally:
+        store.flush_log()
     store.log(run_id, "load_silver", CLEANSED, None, "batch", sum(r for _, r in out),
               time.perf_counter() - batch_start)
+    store.flush_log()
     return spark.createDataFrame(out, "table_name string, rows_written bigint")
 
 
@@ -185,18 +217,21 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str,
         current = store.current()
         for t in GOLD_TABLES:
             store.log(run_id, "publish_gold", GOLD, t, "skipped", current[(GOLD, t)].rows, 0.0)
+        store.flush_log()
         rows = [(t, current[(GOLD, t)].rows) for t in GOLD_TABLES]
     else:
         c = {t: store.read(CLEANSED, t) for t in RAW_TABLES}
         start = time.perf_counter()
 
+        def dimension(name: str) -> StagedTable:
+            df = (gold.dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"])
+                  if name == "dim_customers" else gold.dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"]))
+            staged = store.stage(df, GOLD, name, run_id)
+            hook("staged", GOLD, name)
+            return staged
+
         def build() -> list[StagedTable]:
-            dc = store.stage(gold.dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"]),
-                             GOLD, "dim_customers", run_id)
-            hook("staged", GOLD, "dim_customers")
-            dp = store.stage(gold.dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"]),
-                             GOLD, "dim_products", run_id)
-            hook("staged", GOLD, "dim_products")
+            dc, dp = _in_parallel(["dim_customers", "dim_products"], dimension)
             fact = gold.fct_sales(c["crm_sales_details"], spark.read.parquet(dc.path), spark.read.parquet(dp.path))
             fc = store.stage(fact, GOLD, "fct_sales", run_id)
             hook("staged", GOLD, "fct_sales")
@@ -209,6 +244,7 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str,
             hook("committed", GOLD, s.table_name)
         store.log(run_id, "publish_gold", GOLD, None, "batch", sum(s.rows for s in staged),
                   time.perf_counter() - start)
+        store.flush_log()
         rows = [(s.table_name, s.rows) for s in staged]
     if view_prefix is not None:
         store.publish_views(GOLD, view_prefix)
@@ -243,6 +279,7 @@ def refresh_warehouse(spark: SparkSession, feeds: list[str] | str, store: TableS
     load_silver(spark, store, run_id, as_of, skip=done, hook=hook)
     publish_gold(spark, store, run_id, skip=done, hook=hook)
     store.log(run_id, "refresh", None, None, "finished", None, time.perf_counter() - start)
+    store.flush_log()
     return refresh_result(spark, store)
 
 

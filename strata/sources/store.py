@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -82,11 +83,20 @@ class StagedTable:
 
 
 class TableStore:
-    """Versioned tables under ``root`` (any Hadoop-compatible path)."""
+    """Versioned tables under ``root`` (any Hadoop-compatible path).
+
+    One process writes a store at a time. Its view of the commit log is
+    read once and kept up to date by its own commits; ``reload`` re-reads
+    it. Staging is safe from several threads (each version has its own
+    folder); commits and log writes are serialised.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._lock = threading.RLock()
+        self._state: dict[tuple[str, str], tuple[StagedTable, str, int]] | None = None
+        self._pending_log: list[tuple] = []
 
     # -------------------------------------------------------------- writing
     def stage(self, df: DataFrame, layer: str, table_name: str, run_id: str,
@@ -102,11 +112,15 @@ class TableStore:
 
     def commit(self, staged: list[StagedTable], run_id: str) -> None:
         """Make the staged versions current, all in one append to the log."""
-        now = dt.datetime.now(dt.timezone.utc)
-        seq = time.time_ns()
-        rows = [(s.layer, s.table_name, s.path, s.rows, run_id, now, seq) for s in staged]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_commits"))
+        with self._lock:
+            state = self._load()
+            now = dt.datetime.now(dt.timezone.utc)
+            seq = time.time_ns()
+            rows = [(s.layer, s.table_name, s.path, s.rows, run_id, now, seq) for s in staged]
+            (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_commits"))
+            for s in staged:
+                state[(s.layer, s.table_name)] = (s, run_id, seq)
 
     def write(self, df: DataFrame, layer: str, table_name: str, run_id: str) -> StagedTable:
         """Stage and commit one table."""
@@ -121,19 +135,30 @@ class TableStore:
         except Exception:  # no commit yet
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _load(self) -> dict[tuple[str, str], tuple[StagedTable, str, int]]:
+        with self._lock:
+            if self._state is None:
+                latest = self.commits().groupBy("layer", "table_name").agg(
+                    F.max(F.struct("sequence", "path", "rows", "run_id")).alias("c"))
+                self._state = {
+                    (r["layer"], r["table_name"]): (
+                        StagedTable(r["layer"], r["table_name"], r["c"]["path"], r["c"]["rows"]),
+                        r["c"]["run_id"], r["c"]["sequence"])
+                    for r in latest.collect()}  # one row per table
+            return self._state
+
+    def reload(self) -> None:
+        """Forget the cached commit state; the next read re-reads the log."""
+        with self._lock:
+            self._state = None
+
     def current(self) -> dict[tuple[str, str], StagedTable]:
-        """Current version of every committed table (one row per table)."""
-        latest = self.commits().groupBy("layer", "table_name").agg(
-            F.max(F.struct("sequence", "path", "rows")).alias("c"))
-        return {(r["layer"], r["table_name"]): StagedTable(r["layer"], r["table_name"], r["c"]["path"], r["c"]["rows"])
-                for r in latest.collect()}
+        """Current version of every committed table."""
+        return {k: v[0] for k, v in self._load().items()}
 
     def committed_in_run(self, run_id: str) -> dict[tuple[str, str], StagedTable]:
         """Tables whose current version was committed by ``run_id``."""
-        latest = self.commits().groupBy("layer", "table_name").agg(
-            F.max(F.struct("sequence", "path", "rows", "run_id")).alias("c"))
-        return {(r["layer"], r["table_name"]): StagedTable(r["layer"], r["table_name"], r["c"]["path"], r["c"]["rows"])
-                for r in latest.collect() if r["c"]["run_id"] == run_id}
+        return {k: v[0] for k, v in self._load().items() if v[1] == run_id}
 
     def path(self, layer: str, table_name: str) -> str:
         table = self.current().get((layer, table_name))
@@ -158,16 +183,26 @@ class TableStore:
     def log(self, run_id: str, step: str, layer: str | None, table_name: str | None,
             action: str, rows: int | None, seconds: float, status: str = "ok",
             error: BaseException | None = None) -> None:
-        """Append one row to the run log."""
+        """Add one row to the run log; rows are written by ``flush_log``."""
         message = cls = state = None
         if error is not None:
             message, cls, state = error_details(error)
         row = (run_id, step, layer, table_name, action, rows, float(seconds), status, message, cls,
                state, dt.datetime.now(dt.timezone.utc), time.time_ns())
-        (self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_runs"))
+        with self._lock:
+            self._pending_log.append(row)
+
+    def flush_log(self) -> None:
+        """Append the pending run-log rows in one write."""
+        with self._lock:
+            if not self._pending_log:
+                return
+            rows, self._pending_log = self._pending_log, []
+            (self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_runs"))
 
     def run_log(self, run_id: str | None = None) -> DataFrame:
+        self.flush_log()
         try:
             log = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{self.root}/_runs")
         except Exception:
