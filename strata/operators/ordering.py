@@ -8,8 +8,8 @@ table in one task. A window partitioned by a business key puts a hot key
 1. ``globally_sorted`` sorts with a range-partitioned ``orderBy`` (the
    sampled bounds cover the whole sort key, so a hot leading value is still
    split across tasks), tags each row with its partition and position in
-   that partition, and checkpoints the result so that every later pass sees
-   the same order and the same tags.
+   that partition, and writes the result to the shared checkpoint folder,
+   so that every later pass sees the same order and the same tags.
 2. Later passes work per partition (bounded by the range partitioner) and
    stitch partitions together with tables that have one row per partition,
    which are broadcast because their size is bounded by the partition count.
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.operators.materialize import materialize
 
 PID = "_part"
 POS = "_pos"
@@ -37,13 +37,13 @@ def _sort_key(c: Column | str) -> Column:
 def globally_sorted(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``df`` by ``order`` and add ``_part`` and ``_pos`` (0-based).
 
-    The result is checkpointed to the session's shared checkpoint folder:
-    the tags are fixed once, survive executor loss and cut the lineage.
+    The result is written to the session's shared checkpoint folder: the
+    tags are fixed once, survive executor loss and cut the lineage, and
+    later passes read only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
     tagged = (df.orderBy(*[_sort_key(c) for c in order])
               .withColumn(_MID, F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "sorted")
     return (tagged
             .withColumn(PID, F.shiftrightunsigned(F.col(_MID), _ID_BITS).cast("int"))
             .withColumn(POS, F.col(_MID).bitwiseAND(F.lit((1 << _ID_BITS) - 1)))

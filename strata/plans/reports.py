@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rules import norm
+from strata.operators.materialize import materialize
 from strata.operators.ordering import number_rows, row_count_groups, running_max_before
 from strata.session import DEFAULT_AS_OF
 
@@ -305,7 +306,10 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     into several tasks, and pair counts are partially aggregated before the
     shuffle.
     """
-    lines = fact.where(F.col("product_key").isNotNull()).select("order_number", "product_key").distinct()
+    # Written once: it gives both the order total and the pairs.
+    order_lines = materialize(fact.select("order_number", "product_key").distinct(), "order-lines")
+    total = order_lines.select("order_number").distinct().count()
+    lines = order_lines.where(F.col("product_key").isNotNull())
     frequent = (lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
                 .where(F.col("_orders") >= min_orders).select("product_key"))
     kept = lines.join(frequent, "product_key", "left_semi")
@@ -315,7 +319,5 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     counted = (pairs.groupBy("product_key_a", "product_key_b")
                .agg(F.count(F.lit(1)).alias("orders_together"))
                .where(F.col("orders_together") >= min_orders))
-    orders = fact.select(F.count_distinct("order_number").alias("_all_orders"))
-    total = orders.first()["_all_orders"]
     return counted.select("product_key_a", "product_key_b", "orders_together",
                           (F.col("orders_together") / F.lit(total)).cast("double").alias("support"))
