@@ -26,6 +26,7 @@ from strata.plans import gold
 from strata.plans.silver import SILVER_BUILDERS
 from strata.schemas import RAW_TABLES
 from strata.session import DEFAULT_AS_OF
+from strata.sources.catalog import register_tables
 from strata.sources.feeds import parse_lines, read_feed_files, typed_rows
 from strata.sources.store import StagedTable, TableStore
 
@@ -204,13 +205,13 @@ def load_silver(spark: SparkSession, store: TableStore, run_id: str, as_of: dt.d
 
 def publish_gold(spark: SparkSession, store: TableStore, run_id: str,
                  skip: set[tuple[str, str]] | None = None, hook: Hook = _noop,
-                 view_prefix: str | None = "gold_") -> DataFrame:
+                 register: bool = True) -> DataFrame:
     """Build and store the two dimensions and the fact, committed together.
 
     The fact is built from the staged dimensions, so its keys match them;
     all three become current in one commit, only when all three are built.
-    The current tables are then registered as views ``gold_<table>``.
-    Returns ``table_name, row_count``.
+    With ``register`` the current tables are then published in the catalog
+    as ``gold.<table>``. Returns ``table_name, row_count``.
     """
     skip = skip or set()
     if all((GOLD, t) in skip for t in GOLD_TABLES):
@@ -246,8 +247,8 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str,
                   time.perf_counter() - start)
         store.flush_log()
         rows = [(s.table_name, s.rows) for s in staged]
-    if view_prefix is not None:
-        store.publish_views(GOLD, view_prefix)
+    if register:
+        register_tables(spark, store, [GOLD])
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

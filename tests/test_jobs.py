@@ -103,3 +103,17 @@ def test_sales_delivery_applied_twice_changes_nothing(spark, sf001, tmp_dir):
     n_once = once.count()
     twice = merges.apply_sales_delivery(spark, store, lines)
     assert n_once == twice.count() == queries.merge_sales_corrections(spark, sf001).count()
+
+
+def test_catalog_names_follow_new_versions(spark, tmp_dir):
+    from strata.sources.catalog import create_layers, register_tables, scan_table
+    store = TableStore(spark, tmp_dir)
+    store.write(spark.range(4), "gold", "numbers", "r1")
+    create_layers(spark, ["gold"], reset=True)
+    assert register_tables(spark, store, ["gold"]) == ["gold.numbers"]
+    assert scan_table(spark, "gold", "numbers").count() == 4
+    store.write(spark.range(9), "gold", "numbers", "r2")
+    register_tables(spark, store, ["gold"])
+    assert spark.sql("SELECT count(*) FROM gold.numbers").first()[0] == 9
+    create_layers(spark, ["gold"], reset=True)
+    assert store.read("gold", "numbers").count() == 9  # data survives a reset
