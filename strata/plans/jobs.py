@@ -108,6 +108,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id
                     F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
                .withColumn("status", F.when(over, F.lit("failed")).otherwise(F.lit("ok"))))
     files = summary.collect()  # one row per feed file
+    for r in files:
+        store.log(run_id, "load_feed_file", RAW, r["table_name"], r["status"], r["loaded_rows"], 0.0,
+                  "failed" if r["status"] == "failed" else "ok", source=r["file_path"])
     failed = {r["table_name"] for r in files if r["status"] == "failed"}
     delivered = {r["table_name"] for r in files}
 

@@ -66,6 +66,11 @@ USES: dict[str, tuple[str, ...]] = {
     "merge_customer_delivery": ("delivered_customers",),
     "delivered_sales": ("feed_line_checks",),
     "merge_sales_corrections": ("silver_crm_sales", "delivered_sales"),
+    "run_quality_checks": ("check_customer_key", "check_customer_spaces", "profile_marital_status",
+                           "check_product_key", "check_product_spaces", "check_product_cost",
+                           "profile_product_line", "check_product_dates", "check_raw_due_date",
+                           "check_sales_dates", "check_sales_amounts", "check_birthdates", "profile_gender",
+                           "profile_country", "check_category_spaces", "profile_maintenance"),
 }
 
 

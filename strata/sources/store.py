@@ -43,7 +43,7 @@ RUN_LOG_SCHEMA = StructType([
     StructField("seconds", DoubleType()), StructField("status", StringType()),
     StructField("error_message", StringType()), StructField("error_class", StringType()),
     StructField("sql_state", StringType()), StructField("logged_at", TimestampType()),
-    StructField("sequence", LongType()),
+    StructField("sequence", LongType()), StructField("source", StringType()),
 ])
 
 
@@ -182,13 +182,15 @@ class TableStore:
     # -------------------------------------------------------------- run log
     def log(self, run_id: str, step: str, layer: str | None, table_name: str | None,
             action: str, rows: int | None, seconds: float, status: str = "ok",
-            error: BaseException | None = None) -> None:
-        """Add one row to the run log; rows are written by ``flush_log``."""
+            error: BaseException | None = None, source: str | None = None) -> None:
+        """Add one row to the run log; rows are written by ``flush_log``.
+
+        ``source`` names the input the row is about, such as a feed file."""
         message = cls = state = None
         if error is not None:
             message, cls, state = error_details(error)
         row = (run_id, step, layer, table_name, action, rows, float(seconds), status, message, cls,
-               state, dt.datetime.now(dt.timezone.utc), time.time_ns())
+               state, dt.datetime.now(dt.timezone.utc), time.time_ns(), source)
         with self._lock:
             self._pending_log.append(row)
 
