@@ -308,7 +308,7 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     """
     # Written once: it gives both the order total and the pairs.
     order_lines = materialize(fact.select("order_number", "product_key").distinct(), "order-lines")
-    total = order_lines.select("order_number").distinct().count()
+    total = order_lines.where(F.col("order_number").isNotNull()).select("order_number").distinct().count()
     lines = order_lines.where(F.col("product_key").isNotNull())
     frequent = (lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
                 .where(F.col("_orders") >= min_orders).select("product_key"))
