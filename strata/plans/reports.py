@@ -88,8 +88,8 @@ def rfm_scores(behavior: DataFrame, groups: int = 5) -> DataFrame:
     numbering, then cuts the numbering into groups by arithmetic, instead of
     ``ntile`` over an unpartitioned window.
     """
-    buyers = behavior.where(F.col("last_order_date").isNotNull()) \
-        .select("customer_key", "days_since_last", "order_count", "total_sales")
+    buyers = materialize(behavior.where(F.col("last_order_date").isNotNull())
+                         .select("customer_key", "days_since_last", "order_count", "total_sales"), "buyers")
     n = buyers.count()  # one number, needed to cut the numbering into groups
     recency = number_rows(buyers, [F.col("days_since_last").desc_nulls_last(), "customer_key"], "_r")
     scored = recency.select("customer_key", "order_count", "total_sales", "_r")
@@ -320,4 +320,4 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("orders_together"))
                .where(F.col("orders_together") >= min_orders))
     return counted.select("product_key_a", "product_key_b", "orders_together",
-                          (F.col("orders_together") / F.lit(total)).cast("double").alias("support"))
+                          (F.col("orders_together") / F.lit(max(total, 1))).cast("double").alias("support"))
