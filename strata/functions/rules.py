@@ -83,11 +83,19 @@ def parse_int_date(c: ColumnLike) -> Column:
     """A ``yyyyMMdd`` integer to a date.
 
     Null, 0, anything not exactly eight characters as decimal text and
-    impossible calendar days such as 20230231 give null.
+    impossible calendar days such as 20230231 give null. The parts are
+    taken by integer arithmetic and the day is checked against the month's
+    last day, so no text is formatted or parsed per value.
     """
-    text = _col(c).cast("string")
-    return F.when((F.length(text) == 8) & (_col(c) != 0),
-                  F.try_to_date(text, "yyyyMMdd"))
+    col = _col(c)
+    year = F.floor(col / 10000).cast("int")
+    month = (F.floor(col / 100) % 100).cast("int")
+    day = (col % 100).cast("int")
+    # Conditions are evaluated left to right and stop at the first false, so
+    # make_date only sees a valid month.
+    valid = (col.between(10000000, 99999999) & month.between(1, 12) & (day >= 1) &
+             (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def repair_sales(sales: ColumnLike, quantity: ColumnLike, price: ColumnLike) -> Column:
