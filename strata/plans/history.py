@@ -45,3 +45,57 @@ def gross_margin_by_category_year(point_in_time: DataFrame) -> DataFrame:
            .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("revenue"),
                 F.coalesce(F.sum(line_cost), F.lit(0)).cast("long").alias("cost")))
     return out.withColumn("margin", F.col("revenue") - F.col("cost"))
+
+
+def customer_history(raw_customers: DataFrame, as_of=None) -> DataFrame:
+    """Every distinct customer version with its validity range.
+
+    Versions of one id are ordered by create date (nulls first, as in the
+    cleansed table's choice, where a dated version beats an undated one),
+    then by the other columns. A version is valid from its create date to
+    the day before the next version's create date; the last version is
+    open-ended and is the one the cleansed customer table keeps. Names are
+    trimmed and codes decoded as in the cleansed table.
+    """
+    from strata.functions import rules as R
+    from strata.operators.ordering import with_next_row
+    from strata.session import DEFAULT_AS_OF
+
+    versions = raw_customers.where(F.col("cst_id").isNotNull()).distinct()
+    order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    nxt = with_next_row(versions, F.col("cst_id"), [F.col(c).asc_nulls_first() for c in order],
+                        ["cst_create_date", "cst_id"])
+    return nxt.select(
+        "cst_id", "cst_key",
+        F.trim("cst_firstname").alias("cst_firstname"),
+        F.trim("cst_lastname").alias("cst_lastname"),
+        R.decode("cst_marital_status", R.MARITAL_STATUS_CODES).alias("cst_marital_status"),
+        R.decode("cst_gndr", R.CRM_GENDER_CODES).alias("cst_gndr"),
+        F.col("cst_create_date").alias("valid_from"),
+        F.date_sub(F.col("next_cst_create_date"), 1).alias("valid_to"),
+        F.col("next_cst_id").isNull().alias("is_current"),
+        R.audit_stamp(as_of or DEFAULT_AS_OF).alias("dwh_create_date"),
+    )
+
+
+def category_mapping_gaps(products: DataFrame, categories: DataFrame, sales: DataFrame) -> DataFrame:
+    """Category ids of cleansed products that match no category, with their
+    product versions, current products, and the lines and sales of those
+    current products (matched by product number, ignoring case and trailing
+    spaces). Such products get no category in the product dimension."""
+    from strata.functions.rules import norm
+
+    ids = categories.select(norm("id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    unmatched = products.join(ids, norm(products["cat_id"]) == ids["_k"], "left_anti")
+    per_id = unmatched.groupBy("cat_id").agg(
+        F.count(F.lit(1)).alias("product_versions"),
+        F.count_if(F.col("prd_end_dt").isNull()).alias("current_products"))
+    current = unmatched.where(F.col("prd_end_dt").isNull()).select("cat_id", norm("prd_key").alias("_pk"))
+    lines = sales.select(norm("sls_prd_key").alias("_sk"), "sls_sales")
+    sold = (lines.join(current, lines["_sk"] == current["_pk"])
+            .groupBy("cat_id").agg(F.count(F.lit(1)).alias("sales_lines"),
+                                   F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("total_sales")))
+    return (per_id.join(sold, per_id["cat_id"].eqNullSafe(sold["cat_id"]), "left")
+            .select(per_id["cat_id"], "product_versions", "current_products",
+                    F.coalesce("sales_lines", F.lit(0)).alias("sales_lines"),
+                    F.coalesce("total_sales", F.lit(0)).cast("long").alias("total_sales")))

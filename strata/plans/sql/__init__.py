@@ -71,6 +71,7 @@ USES: dict[str, tuple[str, ...]] = {
                            "profile_product_line", "check_product_dates", "check_raw_due_date",
                            "check_sales_dates", "check_sales_amounts", "check_birthdates", "profile_gender",
                            "profile_country", "check_category_spaces", "profile_maintenance"),
+    "category_mapping_gaps": ("silver_crm_products", "silver_erp_categories", "silver_crm_sales"),
 }
 
 

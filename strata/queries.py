@@ -336,3 +336,15 @@ def kmeans_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.monthly_sales_forecast(models.monthly_sales(_fact(spark, source_dir)), horizon=6)
+
+
+# ------------------------------------------------------------ added reports
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_history(read_raw(spark, source_dir, "crm_cust_info"), AS_OF)
+
+
+def category_mapping_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.category_mapping_gaps(silver_crm_products(spark, source_dir),
+                                         silver_erp_categories(spark, source_dir),
+                                         silver_crm_sales(spark, source_dir))
