@@ -79,23 +79,39 @@ def fill_default(c: ColumnLike, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """The date of integer year, month and day parts; null when the parts do
+    not name a real calendar day (month 13, February 30, ...).
+
+    Conditions are evaluated left to right and stop at the first false, so
+    ``make_date`` only ever sees valid parts.
+    """
+    valid = (year.between(1, 9999) & month.between(1, 12) & (day >= 1) &
+             (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))))
+    return F.when(valid, F.make_date(year, month, day))
+
+
 def parse_int_date(c: ColumnLike) -> Column:
     """A ``yyyyMMdd`` integer to a date.
 
     Null, 0, anything not exactly eight characters as decimal text and
     impossible calendar days such as 20230231 give null. The parts are
-    taken by integer arithmetic and the day is checked against the month's
-    last day, so no text is formatted or parsed per value.
+    taken by integer arithmetic, so no text is formatted or parsed per value.
     """
     col = _col(c)
     year = F.floor(col / 10000).cast("int")
     month = (F.floor(col / 100) % 100).cast("int")
     day = (col % 100).cast("int")
-    # Conditions are evaluated left to right and stop at the first false, so
-    # make_date only sees a valid month.
-    valid = (col.between(10000000, 99999999) & month.between(1, 12) & (day >= 1) &
-             (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))))
-    return F.when(valid, F.make_date(year, month, day))
+    return F.when(col.between(10000000, 99999999), date_from_parts(year, month, day))
+
+
+def parse_iso_date(c: ColumnLike) -> Column:
+    """``yyyy-MM-dd`` text to a date; null unless it is exactly that form
+    and names a real calendar day."""
+    col = _col(c)
+    parts = [F.substring(col, 1, 4), F.substring(col, 6, 2), F.substring(col, 9, 2)]
+    year, month, day = [p.cast("int") for p in parts]
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_from_parts(year, month, day))
 
 
 def repair_sales(sales: ColumnLike, quantity: ColumnLike, price: ColumnLike) -> Column:

@@ -119,3 +119,19 @@ def test_end_dates_from_next_version(spark):
     out = {r["prd_id"]: r["prd_end_dt"] for r in silver.silver_crm_products(raw).collect()}
     assert out == {1: dt.date(2024, 2, 29), 2: None, 3: dt.date(2023, 12, 31), 4: None,
                    5: dt.date(2020, 12, 31), 6: None}
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2024-02-29", dt.date(2024, 2, 29)), ("2023-02-29", None), ("2023-13-01", None), ("2023-1-01", None),
+    (" 2023-01-01", None), ("2023-01-01 ", None), ("", None), (None, None), ("0000-01-01", None),
+    ("1899-12-31", dt.date(1899, 12, 31)),
+])
+def test_parse_iso_date(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(R.parse_iso_date("t")).first()[0] == expected
+
+
+def test_int_date_matches_text_parser_over_a_century(spark):
+    days = spark.range(19500101, 20500101).select(F.col("id").cast("int").alias("d"))
+    diff = days.where(~R.parse_int_date("d").eqNullSafe(F.try_to_date(F.col("d").cast("string"), "yyyyMMdd")))
+    assert diff.count() == 0
