@@ -161,6 +161,21 @@ def seed_raw(store: TableStore, raw_tables: dict[str, DataFrame], run_id: str) -
         store.write(df, RAW, name, run_id)
 
 
+def create_empty_tables(spark: SparkSession, store: TableStore, layer: str, run_id: str = "create",
+                        as_of: dt.date = DEFAULT_AS_OF) -> list[str]:
+    """Commit an empty table with the declared schema for every raw table
+    (``layer`` raw) or every cleansed table (``layer`` cleansed), replacing
+    what is current. Cleansed schemas are those the builders produce."""
+    from strata.schemas import RAW_SCHEMAS
+    staged = []
+    for table, schema in RAW_SCHEMAS.items():
+        empty = spark.createDataFrame([], schema)
+        df = empty if layer == RAW else SILVER_BUILDERS[table](empty, as_of)
+        staged.append(store.stage(df, layer, table, run_id))
+    store.commit(staged, run_id)
+    return [s.table_name for s in staged]
+
+
 # -------------------------------------------------------------- cleansed
 
 def load_silver(spark: SparkSession, store: TableStore, run_id: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -117,3 +117,29 @@ def test_catalog_names_follow_new_versions(spark, tmp_dir):
     assert spark.sql("SELECT count(*) FROM gold.numbers").first()[0] == 9
     create_layers(spark, ["gold"], reset=True)
     assert store.read("gold", "numbers").count() == 9  # data survives a reset
+
+
+def test_empty_tables_have_declared_schemas(spark, tmp_dir):
+    store = TableStore(spark, tmp_dir)
+    assert len(jobs.create_empty_tables(spark, store, "raw")) == 6
+    jobs.create_empty_tables(spark, store, "cleansed")
+    assert store.read("raw", "crm_sales_details").schema == RAW_SCHEMAS["crm_sales_details"]
+    cleansed = store.read("cleansed", "crm_prd_info")
+    assert cleansed.count() == 0
+    assert cleansed.columns == ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
+                                "prd_start_dt", "prd_end_dt", "dwh_create_date"]
+
+
+def test_read_feed_binds_by_position(spark, tmp_dir):
+    from strata.sources.feeds import read_feed
+    path = f"{tmp_dir}/any_name.csv"
+    # Made-up feed file for the test: CRLF endings, a header in another case,
+    # a padded code, an empty field, a literal quote and a rejected line.
+    with open(path, "w", newline="") as fh:
+        fh.write("PRD_ID,KEY,NAME,COST,LINE,START,END\r\n")
+        fh.write("1,AB-CD-X,\"Bike,5,R ,2024-01-01,\r\n")
+        fh.write("2,AB-CD-Y,Bike,5,R ,2024-01-01,\r\n")
+        fh.write("3,AB-CD-Z,Bike,x,R ,2024-01-01,")
+    rows = read_feed(spark, path, "crm_prd_info").orderBy("prd_id").collect()
+    assert [(r["prd_id"], r["prd_nm"], r["prd_line"], r["prd_end_dt"]) for r in rows] == [
+        (1, '"Bike', "R ", None), (2, "Bike", "R ", None)]
