@@ -26,13 +26,38 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def conf_for_input_size(input_bytes: int, advisory_bytes: int = ADVISORY_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle settings for a job reading about ``input_bytes``.
+
+    The initial shuffle partition count is sized so that each partition of
+    the largest shuffle holds about ``advisory_bytes`` (never fewer than
+    200); adaptive execution then merges small partitions toward that size
+    and splits skewed ones, so partitions fit in executor memory without
+    spilling at any scale.
+    """
+    partitions = max(200, -(-input_bytes // advisory_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(advisory_bytes),
+    }
+
+
 def build_session(app_name: str = "strata", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the warehouse's recommended settings."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the warehouse's recommended settings,
+    with shuffle settings sized for ``input_bytes`` when given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = conf_for_input_size(input_bytes) if input_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -135,3 +135,9 @@ def test_int_date_matches_text_parser_over_a_century(spark):
     days = spark.range(19500101, 20500101).select(F.col("id").cast("int").alias("d"))
     diff = days.where(~R.parse_int_date("d").eqNullSafe(F.try_to_date(F.col("d").cast("string"), "yyyyMMdd")))
     assert diff.count() == 0
+
+
+def test_shuffle_sizing_grows_with_input():
+    from strata.session import conf_for_input_size
+    assert conf_for_input_size(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
+    assert conf_for_input_size(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 1024 * 4)
