@@ -1,6 +1,5 @@
 """Load jobs against a table store in a new temporary folder."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
