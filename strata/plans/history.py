@@ -1,12 +1,18 @@
-"""Point-in-time facts: each order line matched to the product version that
-was valid on its order date, and the margins that follow from it."""
+"""Version history: order lines matched to the product version valid on
+their order date, the margins that follow from it, customer versions with
+validity ranges, and product categories that map to nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import rules as R
 from strata.functions.rules import norm
+from strata.operators.ordering import with_next_row
+from strata.session import DEFAULT_AS_OF
 
 
 def sales_fact_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def gross_margin_by_category_year(point_in_time: DataFrame) -> DataFrame:
     return out.withColumn("margin", F.col("revenue") - F.col("cost"))
 
 
-def customer_history(raw_customers: DataFrame, as_of=None) -> DataFrame:
+def customer_history(raw_customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every distinct customer version with its validity range.
 
     Versions of one id are ordered by create date (nulls first, as in the
@@ -57,10 +63,6 @@ def customer_history(raw_customers: DataFrame, as_of=None) -> DataFrame:
     open-ended and is the one the cleansed customer table keeps. Names are
     trimmed and codes decoded as in the cleansed table.
     """
-    from strata.functions import rules as R
-    from strata.operators.ordering import with_next_row
-    from strata.session import DEFAULT_AS_OF
-
     versions = raw_customers.where(F.col("cst_id").isNotNull()).distinct()
     order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
     nxt = with_next_row(versions, F.col("cst_id"), [F.col(c).asc_nulls_first() for c in order],
@@ -74,7 +76,7 @@ def customer_history(raw_customers: DataFrame, as_of=None) -> DataFrame:
         F.col("cst_create_date").alias("valid_from"),
         F.date_sub(F.col("next_cst_create_date"), 1).alias("valid_to"),
         F.col("next_cst_id").isNull().alias("is_current"),
-        R.audit_stamp(as_of or DEFAULT_AS_OF).alias("dwh_create_date"),
+        R.audit_stamp(as_of).alias("dwh_create_date"),
     )
 
 
@@ -83,8 +85,6 @@ def category_mapping_gaps(products: DataFrame, categories: DataFrame, sales: Dat
     product versions, current products, and the lines and sales of those
     current products (matched by product number, ignoring case and trailing
     spaces). Such products get no category in the product dimension."""
-    from strata.functions.rules import norm
-
     ids = categories.select(norm("id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     unmatched = products.join(ids, norm(products["cat_id"]) == ids["_k"], "left_anti")
     per_id = unmatched.groupBy("cat_id").agg(
