@@ -142,3 +142,10 @@ def test_read_feed_binds_by_position(spark, tmp_dir):
     rows = read_feed(spark, path, "crm_prd_info").orderBy("prd_id").collect()
     assert [(r["prd_id"], r["prd_nm"], r["prd_line"], r["prd_end_dt"]) for r in rows] == [
         (1, '"Bike', "R ", None), (2, "Bike", "R ", None)]
+
+
+def test_command_line_query(spark, sf0001, tmp_dir):
+    from strata.cli import main
+    out = f"{tmp_dir}/report"
+    assert main(["query", "current_products_by_category_line", "--source", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == queries.current_products_by_category_line(spark, sf0001).count()
