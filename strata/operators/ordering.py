@@ -40,8 +40,15 @@ def globally_sorted(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The result is written to the session's shared checkpoint folder: the
     tags are fixed once, survive executor loss and cut the lineage, and
     later passes read only the columns they use.
+
+    A row id is the last sort key, so that many identical rows (equal in
+    every sort key) can still be split across tasks; identical rows are
+    interchangeable, so their order among themselves changes no result.
     """
-    tagged = (df.orderBy(*[_sort_key(c) for c in order])
+    tie = "_tie"
+    tagged = (df.withColumn(tie, F.monotonically_increasing_id())
+              .orderBy(*[_sort_key(c) for c in order], F.col(tie))
+              .drop(tie)
               .withColumn(_MID, F.monotonically_increasing_id()))
     tagged = materialize(tagged, "sorted")
     return (tagged

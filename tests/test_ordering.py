@@ -79,3 +79,21 @@ def _ntile(n, k):
     for g in range(k):
         out += [g] * (small + (1 if g < extra else 0))
     return out
+
+
+def test_identical_rows_are_split_across_tasks(spark):
+    # 60% of the rows are copies of one row; the sort must still spread them.
+    rows = [(1, "hot", 5, 1)] * 6000 + [(i, "x", i % 7, i % 3) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, grp string, ord int, val int").repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        from strata.operators.ordering import PID, globally_sorted
+        tagged = globally_sorted(df, ["grp", "ord", "val", "id"])
+        sizes = [r["count"] for r in tagged.groupBy(PID).count().collect()]
+        numbered = number_rows(df, ["grp", "ord", "val", "id"], "rn")
+        nums = sorted(r["rn"] for r in numbered.select("rn").collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert max(sizes) < 0.5 * len(rows)
+    assert nums == list(range(1, len(rows) + 1))
