@@ -1,10 +1,13 @@
 """Every warehouse query as a function of ``(spark, source_dir)``.
 
-``source_dir`` holds the six raw tables as Parquet (``<name>.parquet``).
-Each function reads what it needs, builds the cleansed and star-schema
-layers lazily as one plan, and returns the result DataFrame. The run date
-is ``DEFAULT_AS_OF``. To run on stored layers instead, call the builders
-in ``strata.plans`` with the stored tables.
+``source_dir`` holds the six raw tables as Parquet (``<name>.parquet``)
+and, for deliveries, ``feed_lines``. Each function reads what it needs,
+builds the cleansed and star-schema layers as a plan over the raw tables,
+and returns the result DataFrame. Steps that fix an order (version end
+dates, surrogate keys, rankings) write their sorted rows to the shared
+checkpoint folder when the plan is built; everything else stays lazy. The
+run date is ``DEFAULT_AS_OF``. To run on stored layers instead, call the
+builders in ``strata.plans`` with the stored tables.
 """
 
 from __future__ import annotations
