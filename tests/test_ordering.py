@@ -97,3 +97,37 @@ def test_identical_rows_are_split_across_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     assert max(sizes) < 0.5 * len(rows)
     assert nums == list(range(1, len(rows) + 1))
+
+
+def _brute_force_pairs(rows, min_orders):
+    from collections import Counter, defaultdict
+    per_order = defaultdict(set)
+    for order, product in rows:
+        if order is not None and product is not None:
+            per_order[order].add(product)
+    counts = Counter()
+    for products in per_order.values():
+        ps = sorted(products)
+        for i in range(len(ps)):
+            for j in range(i + 1, len(ps)):
+                counts[(ps[i], ps[j])] += 1
+    orders = {o for o, _ in rows if o is not None}
+    return {k: (v, v / len(orders)) for k, v in counts.items() if v >= min_orders}
+
+
+@pytest.mark.parametrize("large_orders", [1, 2, 4])
+def test_pair_affinity_with_large_orders(spark, large_orders):
+    from strata.plans.reports import product_pair_affinity
+    rnd = random.Random(large_orders)
+    rows = []
+    for o in range(400):  # normal orders with 1-6 lines, repeats and a null product
+        for _ in range(rnd.randint(1, 6)):
+            rows.append((f"SO{o:05d}", rnd.randint(1, 30)))
+    rows.append(("SO00001", None))
+    for h in range(large_orders):  # large orders holding many distinct products
+        rows += [(f"BIG{h}", p) for p in range(1, 61)]
+    fact = spark.createDataFrame(rows, "order_number string, product_key long")
+    got = {(r["product_key_a"], r["product_key_b"]): (r["orders_together"], round(r["support"], 12))
+           for r in product_pair_affinity(fact, min_orders=3, large_order=20).collect()}
+    expected = {k: (v, round(s, 12)) for k, (v, s) in _brute_force_pairs(rows, 3).items()}
+    assert got == expected
