@@ -24,6 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
@@ -129,11 +130,17 @@ class TableStore:
         return staged
 
     # -------------------------------------------------------------- reading
-    def commits(self) -> DataFrame:
+    def _read_log(self, folder: str, schema: StructType) -> DataFrame:
+        """An append-only log folder; empty when nothing was written yet."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:  # no commit yet
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self) -> DataFrame:
+        return self._read_log("_commits", COMMIT_SCHEMA)
 
     def _load(self) -> dict[tuple[str, str], tuple[StagedTable, str, int]]:
         with self._lock:
@@ -205,8 +212,5 @@ class TableStore:
 
     def run_log(self, run_id: str | None = None) -> DataFrame:
         self.flush_log()
-        try:
-            log = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{self.root}/_runs")
-        except Exception:
-            log = self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        log = self._read_log("_runs", RUN_LOG_SCHEMA)
         return log if run_id is None else log.where(F.col("run_id") == run_id)
