@@ -262,7 +262,7 @@ def _feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _new_store(spark: SparkSession, purpose: str):
     from strata.sources.store import TableStore
-    return TableStore(spark, scratch_dir(spark, purpose))
+    return TableStore(spark, scratch_dir(spark, purpose), new=True)
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

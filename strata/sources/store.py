@@ -92,11 +92,13 @@ class TableStore:
     folder); commits and log writes are serialised.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """``new`` declares ``root`` a new, empty folder, so the commit log is
+        not read until something is committed."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock = threading.RLock()
-        self._state: dict[tuple[str, str], tuple[StagedTable, str, int]] | None = None
+        self._state: dict[tuple[str, str], tuple[StagedTable, str, int]] | None = {} if new else None
         self._pending_log: list[tuple] = []
 
     # -------------------------------------------------------------- writing

@@ -149,3 +149,10 @@ def test_command_line_query(spark, sf0001, tmp_dir):
     out = f"{tmp_dir}/report"
     assert main(["query", "current_products_by_category_line", "--source", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == queries.current_products_by_category_line(spark, sf0001).count()
+
+
+def test_new_store_and_reopened_store_agree(spark, tmp_dir):
+    fresh = TableStore(spark, tmp_dir, new=True)
+    assert fresh.current() == {}
+    fresh.write(spark.range(2), "gold", "t", "r1")
+    assert TableStore(spark, tmp_dir).current()[("gold", "t")].rows == 2
