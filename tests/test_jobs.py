@@ -156,3 +156,11 @@ def test_new_store_and_reopened_store_agree(spark, tmp_dir):
     assert fresh.current() == {}
     fresh.write(spark.range(2), "gold", "t", "r1")
     assert TableStore(spark, tmp_dir).current()[("gold", "t")].rows == 2
+
+
+def test_publish_gold_registers_catalog_names(spark, sf0001):
+    counts = {r["table_name"]: r["row_count"] for r in queries.publish_gold(spark, sf0001).collect()}
+    for name in ("dim_customers", "dim_products", "fct_sales"):
+        assert spark.table(f"gold.{name}").count() == counts[name]
+    assert spark.sql("SELECT count(*) FROM gold.fct_sales f JOIN gold.dim_products p "
+                     "ON f.product_key = p.product_key").first()[0] <= counts["fct_sales"]
