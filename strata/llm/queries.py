@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, token_records
+from strata.llm import bpe, simhash, token_records
 from strata.sources.tables import read_table
 
 
@@ -29,3 +29,8 @@ def token_record_files(spark: SparkSession, source_dir: str) -> DataFrame:
     records = token_records.read_records(token_records.with_token_starts(index), folder)
     return records.select("doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.crc32("token_ids").alias("ids_crc32"))
+
+
+def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints over three-word shingles differ in at most two bits."""
+    return simhash.near_duplicates(read_table(spark, source_dir, "documents"), "doc_id", "text")
