@@ -6,10 +6,11 @@ document, page or vector, with digests where the operator's own output is long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, simhash, token_records
+from strata.llm import bpe, contamination, quality, simhash, token_records
 from strata.sources.tables import read_table
 
 
@@ -34,3 +35,34 @@ def token_record_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints over three-word shingles differ in at most two bits."""
     return simhash.near_duplicates(read_table(spark, source_dir, "documents"), "doc_id", "text")
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the words of each document that repeat thirteen words or more of a benchmark item."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = contamination.with_hits(docs, "text", read_table(spark, source_dir, "benchmark"), "item_id", "text")
+    return found.select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "hits.items").cast("binary"), 256).alias("items_sha256"),
+                        contamination.contaminated("hits").alias("contaminated"))
+
+
+#: A document with at least this quality score is kept.
+GOOD_SCORE = 0.3
+
+
+def held_out() -> Column:
+    """Every fifth document, by a checksum of its id, takes no part in learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_weights(docs: DataFrame, source_dir: str) -> np.ndarray:
+    """Quality weights learned from the labelled documents that aren't held out."""
+    labels = read_table(docs.sparkSession, source_dir, "labels").where(~held_out())
+    return quality.fit(docs, labels, "doc_id", "text", "quality")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the quality of every document with a classifier learned from labelled ones."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(docs, F.col("text"), quality_weights(docs, source_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
