@@ -168,4 +168,4 @@ def contaminated(hits: str = "hits", share: int = 20) -> Column:
 
 def without_contaminated(docs: DataFrame, text: str, items: DataFrame, item_key: str, item_text: str, window: int = 13, share: int = 20) -> DataFrame:
     """``docs`` without the contaminated ones; the others stay as they are."""
-    return with_hits(docs, text, items, item_key, item_text, window, "_hits").where(~contaminated("_hits", share)).drop("_hits")
+    return with_hits(docs, text, items, item_key, item_text, window, "_strata_hits").where(~contaminated("_strata_hits", share)).drop("_strata_hits")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, contamination, quality, simhash, token_records
+from strata.llm import bpe, contamination, quality, repeats, simhash, token_records
 from strata.sources.tables import read_table
 
 
@@ -66,3 +66,11 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(docs, F.col("text"), quality_weights(docs, source_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs more than once in all documents."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = repeats.without_repeats(docs, "doc_id", "text")
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "unique.n_removed", "unique.n_spans",
+                        F.sha2("unique.kept", 256).alias("kept_sha256"))
