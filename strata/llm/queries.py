@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, contamination, quality, repeats, simhash, token_records
+from strata.llm import bpe, contamination, embeddings, page_text, quality, repeats, sharding, simhash, token_records, url_filter
 from strata.sources.tables import read_table
 
 
@@ -74,3 +74,41 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     found = repeats.without_repeats(docs, "doc_id", "text")
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "unique.n_removed", "unique.n_spans",
                         F.sha2("unique.kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """Deal all documents into shards of near-equal bytes by source, language and length."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    part = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20))  # names have no order, but equal ones stay together
+    docs = read_table(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        part("source").alias("source_part"), part("lang").alias("lang_part"), F.log1p(F.length(text)).alias("length"))
+    found = sharding.kd_shards(docs, "size", {c: F.col(c) for c in ("source_part", "lang_part", "length")}, ["text_crc32", "doc_id"], shards)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Verdicts on hosts with their subdomains, by the start of the path.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return url_filter.judge(read_table(spark, source_dir, "pages"), "page_id", "url", URL_RULES)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the article text of every page."""
+    found = page_text.extract(read_table(spark, source_dir, "pages"), "page_id", "url", "html")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group vectors that links of cosine 0.95 or more join; the first of each group is kept."""
+    found = embeddings.near_duplicates(read_table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

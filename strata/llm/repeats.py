@@ -164,8 +164,9 @@ def without_repeats(docs: DataFrame, key: str, text: str, length: int = 200, cha
     known = docs.withColumn("_strata_id", F.xxhash64(F.col(key), F.col(text)))
     texts = known.select(F.col("_strata_id").alias("id"), F.col(text).alias("text"))
     segments = _find_segments(texts, length)
-    grams = (segments.groupBy("gram").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
-             .where("times > 1").select("gram", F.expr("low = high").alias("alike")))
+    # Written first, so that the join below has a plain shuffle on both sides and Spark can split a very common gram.
+    grams = materialize(segments.groupBy("gram").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
+                        .where("times > 1").select("gram", F.expr("low = high").alias("alike")), "shared-grams")
     shared = materialize(segments.join(grams, "gram"), "shared-segments")
     contents = materialize(shared.where("not alike").groupBy("gram", "content")
                            .agg(F.count("*").alias("times"), F.min(F.struct("id", "span")).alias("one")), "segment-contents")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def suffix_order(text: bytes) -> list[int]:
-    """The start places of all suffixes of ``text`` in lexical order (a suffix that is a prefix of another comes first).
+
+def suffix_order(text: Sequence) -> list[int]:
+    """The start places of all suffixes of ``text`` (bytes, or a list of words) in order; a suffix that is a prefix of another comes first.
 
     Every suffix starts with a longest Lyndon word. First the suffixes are grouped by these words: the groups,
     first formed by single bytes, are worked off from the highest down. Each member points to the nearest
