@@ -29,7 +29,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once; a null text stays null."""
     found = repeats.without_repeats(docs, "doc_id", "text", characters=True)
-    text = F.when(F.col("text").isNotNull(), F.decode("unique.kept", F.lit("UTF-8")))
+    text = F.when(F.col("text").isNotNull(), F.decode("unique.kept", "UTF-8"))
     kept = found.withColumn("text", text).drop("unique")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
