@@ -41,9 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (packed, four bytes each), their number, and the text that they decode to."""
-    ids = docs.select("doc_id", "lang", "source", bpe.encode(docs, F.col("text")).alias("token_ids"))
-    return ids.select("*", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                      bpe.decode(docs, F.col("token_ids")).alias("text"))
+    found = docs.select("doc_id", "lang", "source", bpe.encode(docs, F.col("text")).alias("e"))
+    return found.select("doc_id", "lang", "source", "e.token_ids", (F.octet_length("e.token_ids") / 4).cast("long").alias("n_tokens"), F.col("e.decoded").alias("text"))
 
 
 STAGES = [

@@ -44,16 +44,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of each token of a tokenizer file, special ones included."""
+    letters = _byte_letters()
+    found = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
+    return found | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE tokenizer file."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
-        letters = _byte_letters()
-        self.bytes_of = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()
-                         if all(c in letters for c in t)}
+        self.bytes_of = token_bytes(spec)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         special_ids = set(self.special.values())
         self.id_of = {b: i for i, b in self.bytes_of.items() if i not in special_ids}
         self.merged: dict[tuple[int, int], int] = {}  # two neighbours -> the token they form
@@ -92,7 +96,7 @@ class Vocabulary:
                 before, a = self.rank[a], self.halves[a][1]
             else:
                 before, b = self.rank[b] + 1, self.halves[b][0]
-        if len(self.apart) >= 1_000_000:
+        if len(self.apart) >= 250_000:
             self.apart.clear()
         self.apart[left, right] = apart
         return apart
@@ -129,33 +133,39 @@ class Vocabulary:
                     ids += self.word(word.encode())
         return pack(f"<{len(ids)}I", *ids)
 
-    def decode(self, ids: bytes) -> str:
-        """Text of packed token ids; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, unpack(f"<{len(ids) // 4}I", ids))).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
-def _encoder(content: str) -> tuple[Vocabulary, PieceEncoder]:
+def _encoder(content: str) -> PieceEncoder:
     """One per worker process and tokenizer."""
-    vocabulary = Vocabulary(content)
-    return vocabulary, PieceEncoder(vocabulary.encode)
+    return PieceEncoder(Vocabulary(content).encode)
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(content: str) -> dict[int, bytes]:
+    return token_bytes(json.loads(content))
+
+
+def decoded(ids: bytes, bytes_of: dict[int, bytes]) -> str:
+    """Text of packed token ids; bytes that aren't UTF-8 become U+FFFD."""
+    return b"".join(map(bytes_of.__getitem__, unpack(f"<{len(ids) // 4}I", ids))).decode("utf-8", "replace")
 
 
 def encode(df: DataFrame, text: Column, tokenizer: str | None = None) -> Column:
-    """Token ids of ``text`` as packed bytes: four for each id, least significant first.
+    """Token ids of ``text`` and the text that they decode to, as a struct of token_ids and decoded.
 
-    ``tokenizer`` is the path of a byte-level BPE tokenizer file, read by the
-    driver. No special tokens are added. A null text counts as empty and has
-    no ids.
+    Ids are packed bytes: four for each id, least significant first. ``tokenizer`` is the path of a byte-level BPE
+    tokenizer file, read by the driver. No special tokens are added. A null text counts as empty and has no ids.
+    Both come from one pass, so that a worker holds the vocabulary once.
     """
     bound_batches(df.sparkSession)
     content = df.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))  # one file, the same for any input
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<token_ids:binary,decoded:string>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, pieces = _encoder(content.value)
+        pieces, bytes_of = _encoder(content.value), _token_bytes(content.value)
         for texts in batches:
-            yield pa.array((pieces.text(t.as_py() or "") for t in texts), pa.binary())
+            ids = [pieces.text(t.as_py() or "") for t in texts]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array((decoded(i, bytes_of) for i in ids), pa.string())], ["token_ids", "decoded"])
 
     return token_ids(text)
 
@@ -166,9 +176,9 @@ def decode(df: DataFrame, ids: Column, tokenizer: str | None = None) -> Column:
     content = df.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, _ = _encoder(content.value)
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bytes_of = _token_bytes(content.value)
         for packed in batches:
-            yield pa.array((vocabulary.decode(p.as_py() or b"") for p in packed), pa.string())
+            yield pa.array((decoded(p.as_py() or b"", bytes_of) for p in packed), pa.string())
 
-    return decoded(ids)
+    return texts(ids)

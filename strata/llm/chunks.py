@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 #: Bytes of text sent to a Python worker at once; a longer text travels alone.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -35,7 +35,7 @@ class PieceEncoder(dict):
     holds ``most`` pieces, which bounds a worker's memory.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 250_000):
         super().__init__()
         self.encode, self.most = encode, most
 

@@ -35,7 +35,8 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.where(words[:-1] == words[1:], _AGAIN, words[:-1] * _MIX ^ words[1:])
     hashed = np.concatenate([words, pairs]) * _MIX >> np.uint32(32 - BITS)
     places, counts = np.unique(hashed[hashed > 0], return_counts=True)
-    return np.append(places, 0), np.append(counts / max(1.0, np.sqrt(np.square(counts, dtype=float).sum())), 1.0)
+    shares = counts / max(1.0, np.sqrt(np.square(counts, dtype=float).sum()))
+    return np.append(places, np.uint32(0)), np.append(shares, 1.0).astype(np.float32)
 
 
 class Learner:

@@ -17,10 +17,9 @@ from strata.sources.tables import read_table
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every text with byte-pair encoding and decode it again: token count and checksums of both."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    ids = docs.select("doc_id", bpe.encode(docs, F.col("text")).alias("token_ids"))
-    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("token_ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(docs, F.col("token_ids")).cast("binary"), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", bpe.encode(docs, F.col("text")).alias("e"))
+    return found.select("doc_id", (F.octet_length("e.token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("e.token_ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("e.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def token_record_files(spark: SparkSession, source_dir: str) -> DataFrame:

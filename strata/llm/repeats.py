@@ -6,8 +6,9 @@ repeated, and every byte that a repeated window covers is removed.
 Windows are brought together by the 64-byte gram with the smallest hash in each, which equal windows
 share. Windows in a row with the same gram form a segment. A segment whose gram occurs once is unique, one
 whose whole content comes back is repeated throughout; both are settled by counting. What is left are the
-segments at the edges of repeated passages. Those with the same gram meet in one task,
-where a suffix array of their texts puts equal windows side by side.
+segments at the edges of repeated passages. Their windows are dealt into classes by the place of the gram; those of a
+class have a long core in common. Segments with the same core meet in one task, where a suffix array of
+what stands around the core puts equal windows side by side.
 """
 
 from __future__ import annotations
@@ -20,12 +21,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from strata.llm.chunks import bound_batches
 from strata.llm.suffixes import suffix_order
 from strata.operators.materialize import materialize
 
 _GRAM = 64
+#: Classes of windows in a segment.
+_CLASSES = 4
+#: Stands for the core in what surrounds it; no UTF-8 text has this byte, nor the one between two texts.
+_CORE, _BETWEEN = b"\xff", b"\xfe"
+#: Segments around one core that a task sorts; the windows of more are counted by Spark.
+CROWD = 50_000
 _STEP = 0x9E3779B97F4A7C15
 #: A gram's place takes the lower bits of its rank, its hash the others.
 _PLACE_BITS = np.uint64(31)
@@ -50,7 +58,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of the segments (start << 32 | bytes), hashes of their grams and of their contents."""
+    """Spans of the segments (start << 32 | gram's place in it << 16 | bytes), hashes of their grams and of their contents."""
     size = len(text)
     values, up, down = _powers(1 << max(16, size.bit_length()))
     sums = np.zeros(size + 1, np.uint64)
@@ -67,7 +75,7 @@ def _segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     start = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
     end = np.append(start[1:], len(first)) - 1 + length
     chosen = (first[start] & np.uint64((1 << 31) - 1)).astype(np.int64)
-    return start << 32 | end - start, grams[chosen].view(np.int64), hashed(start, end).view(np.int64)
+    return start << 32 | chosen - start << 16 | end - start, grams[chosen].view(np.int64), hashed(start, end).view(np.int64)
 
 
 def _find_segments(docs: DataFrame, length: int) -> DataFrame:
@@ -87,9 +95,22 @@ def _find_segments(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "id long, span long, gram long, content long")
 
 
+def _surroundings(text: bytes, span: int, length: int) -> Iterator[tuple[int, int, bytes]]:
+    """For each class of a segment's windows: a hash of their core, the start of the first window, and the bytes around the core."""
+    first, last = span >> 32, (span >> 32) + (span & 0xFFFF) - length
+    gram, width = first + (span >> 16 & 0xFFFF), -(-(length - _GRAM + 1) // _CLASSES)
+    for number in range(_CLASSES):
+        core = gram - number * width  # the last start of the class, from where on all its windows are alike
+        start, end = max(first, core - width + 1), min(last, core)
+        if start <= end:
+            behind = core - width + 1 + length
+            key = xxh64_intdigest(text[core:behind], number)
+            yield key - (1 << 63), start, text[start:core] + _CORE + text[behind:end + length]
+
+
 def repeated_windows(texts: list[bytes], length: int) -> list[list[int]]:
     """For each text, the starts of its windows that occur more than once in all of them."""
-    joined = b"\xff".join(texts)  # no UTF-8 text has this byte
+    joined = _BETWEEN.join(texts)
     starts = np.cumsum([0] + [len(t) + 1 for t in texts])
     inside = bytearray(len(joined))
     for at, text in zip(starts, texts):
@@ -101,34 +122,48 @@ def repeated_windows(texts: list[bytes], length: int) -> list[list[int]]:
             if window == known:
                 repeated += [last, at]
             last, known = at, window
+    found: list[list[int]] = [[] for _ in texts]
     places = np.unique(np.array(repeated, np.int64))
     owners = np.searchsorted(starts, places, "right") - 1
-    return [(places[owners == i] - starts[i]).tolist() for i in range(len(texts))] if len(places) else [[] for _ in texts]
+    for owner, place in zip(owners.tolist(), (places - starts[owners]).tolist(), strict=True):
+        found[owner].append(place)
+    return found
 
 
 def _compare_edges(edges: DataFrame, length: int) -> DataFrame:
-    """Spans of the repeated windows in segments that share a gram but not their whole content."""
+    """Spans of the repeated windows in ``edges``, which have id, core, start, alone and text."""
+    width = -(-(length - _GRAM + 1) // _CLASSES)  # a window's bytes around the core, which itself counts as one
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             yield from batch.to_pylist()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, spans = [], []
-        for _, same in groupby(rows(batches), key=lambda row: row["gram"]):
+        for _, same in groupby(rows(batches), key=lambda row: row["core"]):
             group = list(same)
-            for row, windows in zip(group, repeated_windows([row["text"] for row in group], length), strict=True):
-                if row["alone"] and windows:
-                    found, start = np.array(windows), row["span"] >> 32
-                    breaks = np.flatnonzero(np.diff(found) > 1)
-                    first, last = found[np.append(0, breaks + 1)], found[np.append(breaks, len(found) - 1)]
-                    spans += (first + start << 32 | last - first + length).tolist()
-                    ids += [row["id"]] * len(first)
+            if len(group) > 1:
+                for row, windows in zip(group, repeated_windows([row["text"] for row in group], width), strict=True):
+                    if row["alone"] and windows:
+                        found = np.array(windows)
+                        breaks = np.flatnonzero(np.diff(found) > 1)
+                        first, last = found[np.append(0, breaks + 1)], found[np.append(breaks, len(found) - 1)]
+                        spans += (first + row["start"] << 32 | last - first + length).tolist()
+                        ids += [row["id"]] * len(first)
             if len(ids) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, pa.int64())], ["id", "span"])
                 ids, spans = [], []
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, pa.int64())], ["id", "span"])
 
-    return edges.repartition("gram").sortWithinPartitions("gram", "id", "span").mapInArrow(compare, "id long, span long")
+    crowded = materialize(edges.groupBy("core").count().where(F.col("count") > CROWD).select("core"), "crowded-cores")
+    sorted_ = (edges.join(crowded, "core", "left_anti").repartition("core").sortWithinPartitions("core", "id", "start")
+               .mapInArrow(compare, "id long, span long"))
+    windows = (edges.join(crowded, "core", "left_semi")
+               .select("*", F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("text") - width + 1), lambda at: F.substring("text", at, width))).alias("at", "window")))
+    often = windows.groupBy("core", "window").count().where("count > 1").select("core", "window")
+    counted = (windows.where("alone").join(often, ["core", "window"], "left_semi")
+               .select("id", F.shiftleft(F.col("start").cast("long") + F.col("at"), 32).bitwiseOR(F.lit(length)).alias("span")))
+    return sorted_.union(counted)
 
 
 def _cut(text: bytes, spans: list[int], characters: bool) -> tuple[bytes, int, int]:
@@ -136,7 +171,7 @@ def _cut(text: bytes, spans: list[int], characters: bool) -> tuple[bytes, int, i
     kept, removed, runs, at = [], 0, 0, 0
     merged: list[list[int]] = []
     for span in sorted(spans):
-        start, end = span >> 32, (span >> 32) + (span & 0xFFFFFFFF)
+        start, end = span >> 32, (span >> 32) + (span & 0xFFFF)
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(end, merged[-1][1])
         else:
@@ -173,20 +208,19 @@ def without_repeats(docs: DataFrame, key: str, text: str, length: int = 200, cha
     whole = shared.where("alike").select("id", "span").union(
         shared.where("not alike").join(contents.where("times > 1"), ["gram", "content"], "left_semi").select("id", "span"))
 
-    @F.arrow_udf("array<binary>")
-    def pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<core:long,start:int,alone:boolean,text:binary>>")
+    def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         found = []
-        for value, spans in zip(texts, wanted.to_pylist(), strict=True):
+        for value, segments in zip(texts, wanted.to_pylist(), strict=True):
             data = value.as_py().encode()
-            found.append([data[s >> 32:(s >> 32) + (s & 0xFFFFFFFF)] for s in spans])
-        return pa.array(found, pa.list_(pa.binary()))
-
-    edges = contents.select("one.id", F.struct("one.span", "gram", F.expr("times = 1").alias("alone")).alias("edge"))
-    wanted = edges.groupBy("id").agg(F.collect_list("edge").alias("edges"))  # no more than the document has
-    cut = (texts.join(wanted, "id").select("id", "edges", pieces("text", F.col("edges.span")).alias("pieces"))
-           .select("id", F.explode(F.arrays_zip("edges", "pieces")).alias("p"))
-           .select("id", "p.edges.span", "p.edges.gram", "p.edges.alone", F.col("p.pieces").alias("text")))
-    spans = whole.union(_compare_edges(cut, length)).groupBy("id").agg(F.collect_list("span").alias("_strata_spans"))
+            found.append([{"core": core, "start": start, "alone": s["alone"], "text": around}
+                          for s in segments for core, start, around in _surroundings(data, s["span"], length)])
+        return pa.array(found, pa.list_(pa.struct([("core", pa.int64()), ("start", pa.int32()), ("alone", pa.bool_()), ("text", pa.binary())])))
+
+    wanted = (contents.select("one.id", F.struct("one.span", F.expr("times = 1").alias("alone")).alias("edge"))
+              .groupBy("id").agg(F.collect_list("edge").alias("edges")))  # no more than the document has
+    edges = materialize(texts.join(wanted, "id").select("id", F.explode(surroundings("text", "edges")).alias("e")).select("id", "e.*"), "passage-edges")
+    spans = whole.union(_compare_edges(edges, length)).groupBy("id").agg(F.collect_list("span").alias("_strata_spans"))
 
     @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
     def cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
