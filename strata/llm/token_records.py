@@ -2,8 +2,8 @@
 
 A record is framed as in TFRecord files: the payload's length (eight bytes), a
 masked CRC-32C of that length, the payload, and a masked CRC-32C of the
-payload; numbers are little-endian. The payload is a document's token ids, four
-bytes each. A separate index (Parquet) says where each document's record
+payload; numbers are little-endian. The payload is a document's token ids, two bytes
+each where the vocabulary allows it, else four. A separate index (Parquet) says where each document's record
 stands, so that records can be read in any order.
 
 Every task writes a file with a name of its own, and only the index, which
@@ -32,62 +32,61 @@ from strata.session import scratch_dir
 
 _BLOCK = 64  # bytes whose checksum is taken in one go
 _MASK = 0xA282EAD8
-_FULL = np.uint32(0xFFFFFFFF)
 
 
-def _crc_table() -> np.ndarray:
-    """CRC-32C of each single byte (reflected polynomial 0x82F63B78)."""
-    crc = np.arange(256, dtype=np.uint32)
-    for _ in range(8):
+def _after_word(crc: np.ndarray) -> np.ndarray:
+    """What CRC-32C states (reflected polynomial 0x82F63B78) become after four zero bytes."""
+    for _ in range(32):
         crc = np.where(crc & 1, (crc >> 1) ^ np.uint32(0x82F63B78), crc >> 1)
     return crc
 
 
-_BYTE = _crc_table()
+def _after_zeros(table: tuple[np.ndarray, np.ndarray], crc: np.ndarray) -> np.ndarray:
+    """What states become after the zeros that ``table`` stands for: the halves of a state add up."""
+    return table[0][crc & 0xFFFF] ^ table[1][crc >> 16]
 
 
-def _after_zeros(table: np.ndarray, crc: np.ndarray) -> np.ndarray:
-    """What a checksum becomes once the zeros that ``table`` stands for follow."""
-    return (table[0][crc & 255] ^ table[1][(crc >> 8) & 255] ^ table[2][(crc >> 16) & 255] ^ table[3][crc >> 24])
+_HALVES = np.arange(1 << 16, dtype=np.uint32), np.arange(1 << 16, dtype=np.uint32) << 16
+_WORD = _after_word(_HALVES[0]), _after_word(_HALVES[1])
+#: Four bytes that lead to the state in which a checksum starts.
+_START = (lambda low, high: int(low | high << 16).to_bytes(4, "little"))(*(int(i[0]) for i in np.intersect1d(_WORD[0], ~_WORD[1], return_indices=True)[1:]))
 
 
 @lru_cache(maxsize=40)
-def _zeros(power: int) -> np.ndarray:
+def _zeros(power: int) -> tuple[np.ndarray, np.ndarray]:
     """Table for ``_BLOCK`` times 2**power zero bytes."""
     if power:
         half = _zeros(power - 1)
-        return np.stack([_after_zeros(half, row) for row in half])
-    rows = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
-    for _ in range(_BLOCK):
-        rows = _BYTE[rows & 255] ^ (rows >> 8)
-    return rows
+        return _after_zeros(half, half[0]), _after_zeros(half, half[1])
+    table = _WORD
+    for _ in range(_BLOCK // 4 - 1):
+        table = _after_zeros(_WORD, table[0]), _after_zeros(_WORD, table[1])
+    return table
 
 
 def masked_crc32c(parts: list[bytes]) -> list[int]:
-    """The checksums that record files store, of several byte strings of four bytes or more.
+    """The checksums that record files store, of several byte strings.
 
     Each string is filled up to whole blocks with zeros in front, which change nothing. All blocks are
     worked on side by side; a block's checksum is then carried over the blocks behind it, and those
     of a string are combined by exclusive or.
     """
-    counts = np.array([-(-len(p) // _BLOCK) for p in parts])
+    counts = np.array([(len(p) + 3) // _BLOCK + 1 for p in parts])
     ends = np.cumsum(counts)
-    data = np.frombuffer(b"".join(p.rjust(n * _BLOCK, b"\0") for p, n in zip(parts, counts, strict=True)), np.uint8).copy()
-    heads = ends * _BLOCK - np.array([len(p) for p in parts])
-    data[(heads[:, None] + np.arange(4)).ravel()] ^= 255  # the usual start value acts on the first four bytes
+    filled = b"".join((_START + p).rjust(n * _BLOCK, b"\0") for p, n in zip(parts, counts.tolist(), strict=True))
     crc = np.zeros(ends[-1], np.uint32)
-    for column in np.ascontiguousarray(data.reshape(-1, _BLOCK).T):
-        crc = _BYTE[(crc ^ column) & 255] ^ (crc >> 8)
+    for column in np.ascontiguousarray(np.frombuffer(filled, "<u4").reshape(-1, _BLOCK // 4).T):
+        crc = _after_zeros(_WORD, crc ^ column)
     behind = np.repeat(ends, counts) - 1 - np.arange(ends[-1])
     for power in range(int(behind.max()).bit_length()):
         there = (behind >> power & 1).astype(bool)
         crc[there] = _after_zeros(_zeros(power), crc[there])
-    value = np.bitwise_xor.reduceat(crc, ends - counts) ^ _FULL
+    value = ~np.bitwise_xor.reduceat(crc, ends - counts)
     return (((value >> 15) | (value << 17)) + np.uint32(_MASK)).tolist()
 
 
 def frame(payloads: list[bytes]) -> list[bytes]:
-    """One record for each payload of four bytes or more."""
+    """One record for each payload."""
     lengths = [pack("<Q", len(p)) for p in payloads]
     return [b"".join((n, pack("<I", n_check), p, pack("<I", p_check))) for n, n_check, p, p_check
             in zip(lengths, masked_crc32c(lengths), payloads, masked_crc32c(payloads), strict=True)]
@@ -96,7 +95,7 @@ def frame(payloads: list[bytes]) -> list[bytes]:
 def unframe(records: list[bytes]) -> list[bytes]:
     """The payloads of records; damage raises ValueError."""
     payloads = [r[12:-4] for r in records]
-    if any(len(r) < 20 or unpack("<Q", r[:8])[0] != len(p) for r, p in zip(records, payloads, strict=True)):
+    if any(len(r) < 16 or unpack("<Q", r[:8])[0] != len(p) for r, p in zip(records, payloads, strict=True)):
         raise ValueError("a record's length is damaged")
     stored = [unpack("<I", r[8:12]) + unpack("<I", r[-4:]) for r in records]
     if stored != list(zip(masked_crc32c([r[:8] for r in records]), masked_crc32c(payloads), strict=True)):
@@ -113,16 +112,18 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=2)
-def _pieces(content: str) -> PieceEncoder:
+def _pieces(content: str, end_id: int) -> tuple[PieceEncoder, str]:
+    """Encoder to packed ids, and the format of an id."""
     tokenizer = Tokenizer.from_str(content)
+    kind = "H" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
     def ids(text: str) -> bytes:
         found = tokenizer.encode(text, add_special_tokens=False).ids
-        return pack(f"<{len(found)}I", *found)
+        return pack(f"<{len(found)}{kind}", *found)
 
-    return PieceEncoder(ids)
+    return PieceEncoder(ids, most=1_000_000), kind
 
 
 def write_records(df: DataFrame, key: str, text: str, folder: str, end_id: int = 0,
@@ -139,13 +140,14 @@ def write_records(df: DataFrame, key: str, text: str, folder: str, end_id: int =
     spark = df.sparkSession
     bound_batches(spark)
     content = spark.sparkContext.broadcast(tokenizer_json(tokenizer))
-    data, end = f"{folder}/data", pack("<I", end_id)
+    data = f"{folder}/data"
     schema = pa.schema([("key", pa.int64()), ("file", pa.string()), ("position", pa.int64()), ("size", pa.int64()), ("n_tokens", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        pieces, out, at = _pieces(content.value), None, 0
+        (pieces, kind), out, at = _pieces(content.value, end_id), None, 0
+        end = pack(f"<{kind}", end_id)
         store, path = _open_folder(data)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tfrecord"
         for batch in batches:
@@ -158,7 +160,7 @@ def write_records(df: DataFrame, key: str, text: str, folder: str, end_id: int =
             records = frame([pieces.text(t.as_py() or "") + end for t in batch["text"]])
             for k, record in zip(batch["key"].to_pylist(), records, strict=True):
                 out.write(record)
-                rows.append((k, name, at, len(record), (len(record) - 16) // 4))
+                rows.append((k, name, at, len(record), (len(record) - 16) // len(end)))
                 at += len(record)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
         if out is not None:
@@ -171,7 +173,7 @@ def write_records(df: DataFrame, key: str, text: str, folder: str, end_id: int =
 
 
 def read_records(index: DataFrame, folder: str, into: str = "token_ids") -> DataFrame:
-    """The rows of ``index`` with their token ids as packed bytes, read from the record files.
+    """The rows of ``index`` with their token ids as packed bytes (four each), read from the record files.
 
     ``index`` may be any selection of the written index in any order; checksums are verified.
     """
@@ -181,16 +183,17 @@ def read_records(index: DataFrame, folder: str, into: str = "token_ids") -> Data
     def payload(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         store, path = _open_folder(data)
         current, source = None, None
-        for files, positions, sizes in batches:
+        for files, positions, sizes, tokens in batches:
             found = []
             for name, at, size in zip(files.to_pylist(), positions.to_pylist(), sizes.to_pylist(), strict=True):
                 if name != current:
                     current, source = name, store.open_input_file(f"{path}/{name}")
                 source.seek(at)
                 found.append(source.read(size))
-            yield pa.array(unframe(found) if found else [], pa.binary())
+            ids = [np.frombuffer(p, f"<u{len(p) // n}").astype("<u4").tobytes() for p, n in zip(unframe(found) if found else [], tokens.to_pylist(), strict=True)]
+            yield pa.array(ids, pa.binary())
 
-    return index.withColumn(into, payload("file", "position", "size"))
+    return index.withColumn(into, payload("file", "position", "size", "n_tokens"))
 
 
 def token_starts(index: DataFrame) -> Column:
