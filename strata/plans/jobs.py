@@ -27,7 +27,7 @@ from strata.plans.silver import SILVER_BUILDERS
 from strata.schemas import RAW_TABLES
 from strata.session import DEFAULT_AS_OF
 from strata.sources.catalog import register_tables
-from strata.sources.feeds import parse_lines, read_feed_files, typed_rows
+from strata.sources.feeds import feed_path, feed_table, list_files, parse_lines, read_feed_files, typed_rows
 from strata.sources.store import StagedTable, TableStore
 
 RAW, CLEANSED, GOLD, QUARANTINE, WORK = "raw", "cleansed", "gold", "quarantine", "work"
@@ -75,6 +75,14 @@ def _in_parallel(items: list, fn) -> list:
     return [f.result() for f in futures]
 
 
+def _commit_each(store: TableStore, run_id: str, step: str, staged: list[tuple[StagedTable, float]], hook: Hook) -> None:
+    """Make tables current, one after another, once all of them are staged."""
+    for table, secs in staged:
+        store.commit([table], run_id)
+        store.log(run_id, step, table.layer, table.table_name, "written", table.rows, secs)
+        hook("committed", table.layer, table.table_name)
+
+
 # ------------------------------------------------------------------- raw
 
 SUMMARY_SCHEMA = StructType([
@@ -86,7 +94,8 @@ SUMMARY_SCHEMA = StructType([
 
 def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id: str,
                 max_errors: int | None = 10, has_line_numbers: bool = True,
-                skip: set[tuple[str, str]] | None = None, hook: Hook = _noop) -> DataFrame:
+                skip: set[tuple[str, str]] | None = None, hook: Hook = _noop,
+                files: DataFrame | None = None) -> DataFrame:
     """Parse a delivery of feed lines into the raw tables.
 
     ``lines`` has ``file_path``, ``line`` (and ``line_no``). The parsed
@@ -94,20 +103,31 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id
     cuts the lineage. A file fails when it has more than ``max_errors``
     rejected lines (no cap when None); a raw table is replaced from its
     files only when none of them failed, otherwise it is left unchanged.
-    Rejected lines go to the quarantine table. Returns one row per file:
-    ``file_path, table_name, loaded_rows, rejected_rows, status``.
+    Rejected lines go to the quarantine table. ``files`` (``file_path``) lists the
+    delivered files where lines don't name them all; a file with no more than a
+    header empties its table. Part files in a folder named as a feed count as one
+    file. Files of unknown name are logged and otherwise ignored. Returns one row
+    per file: ``file_path, table_name, loaded_rows, rejected_rows, status``.
     """
     skip = skip or set()
     parsed_stage, _ = _step(store, run_id, "parse_feeds", WORK, "parsed_lines",
                             lambda: store.stage(parse_lines(lines, has_line_numbers), WORK, "parsed_lines", run_id))
     parsed = spark.read.parquet(parsed_stage.path)
     over = F.col("rejected_rows") > F.lit(max_errors) if max_errors is not None else F.lit(False)
-    summary = (parsed.groupBy("file_path")
-               .agg(F.first("table_name").alias("table_name"),
-                    F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
-                    F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
+    delivered_files = (lines if files is None else files).select(feed_path(F.col("file_path")).alias("file_path")).distinct()
+    counts = (parsed.groupBy(feed_path(F.col("file_path")).alias("file_path"))
+              .agg(F.count_if(F.col("reason").isNull()).alias("loaded"),
+                   F.count_if(F.col("reason").isNotNull()).alias("rejected")))
+    summary = (delivered_files.join(counts, "file_path", "left")
+               .select("file_path", feed_table(F.col("file_path")).alias("table_name"),
+                       F.coalesce("loaded", F.lit(0)).alias("loaded_rows"),
+                       F.coalesce("rejected", F.lit(0)).alias("rejected_rows"))
                .withColumn("status", F.when(over, F.lit("failed")).otherwise(F.lit("ok"))))
-    files = summary.collect()  # one row per feed file
+    found = summary.collect()  # one row per feed file
+    for r in found:
+        if r["table_name"] is None:
+            store.log(run_id, "load_feed_file", RAW, None, "unknown_file", 0, 0.0, source=r["file_path"])
+    files = [r for r in found if r["table_name"] is not None]
     for r in files:
         store.log(run_id, "load_feed_file", RAW, r["table_name"], r["status"], r["loaded_rows"], 0.0,
                   "failed" if r["status"] == "failed" else "ok", source=r["file_path"])
@@ -133,16 +153,14 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id
         else:
             to_write.append(table)
 
-    def write(table: str) -> None:
-        staged, secs = _step(store, run_id, "load_bronze", RAW, table,
-                             lambda: store.stage(typed_rows(parsed, table), RAW, table, run_id))
+    def stage(table: str) -> tuple[StagedTable, float]:
+        staged = _step(store, run_id, "load_bronze", RAW, table,
+                       lambda: store.stage(typed_rows(parsed, table), RAW, table, run_id))
         hook("staged", RAW, table)
-        store.commit([staged], run_id)
-        store.log(run_id, "load_bronze", RAW, table, "written", staged.rows, secs)
-        hook("committed", RAW, table)
+        return staged
 
     try:
-        _in_parallel(to_write, write)
+        _commit_each(store, run_id, "load_bronze", _in_parallel(to_write, stage), hook)
     finally:
         store.flush_log()
     return spark.createDataFrame([tuple(r) for r in files], SUMMARY_SCHEMA)
@@ -152,7 +170,7 @@ def load_bronze_files(spark: SparkSession, paths: list[str] | str, store: TableS
                       max_errors: int | None = 10, **kwargs) -> DataFrame:
     """``load_bronze`` for CSV feed files (or folders of part files)."""
     return load_bronze(spark, read_feed_files(spark, paths), store, run_id, max_errors,
-                       has_line_numbers=False, **kwargs)
+                       has_line_numbers=False, files=list_files(spark, paths), **kwargs)
 
 
 def seed_raw(store: TableStore, raw_tables: dict[str, DataFrame], run_id: str) -> None:
@@ -184,9 +202,9 @@ def load_silver(spark: SparkSession, store: TableStore, run_id: str, as_of: dt.d
     """Refresh the six cleansed tables from the raw tables.
 
     Raw tables are read from the store unless given as ``raw_tables``.
-    Every row is stamped with ``as_of``. Each table is staged and committed
-    on its own; a failure keeps that table's previous contents, is logged,
-    and stops the run. Returns ``table_name, rows_written`` per table.
+    Every row is stamped with ``as_of``. Tables are committed only once all are
+    staged: a failure is logged and stops the run, and every table keeps its
+    previous contents. Returns ``table_name, rows_written`` per table.
     """
     skip = skip or set()
     batch_start = time.perf_counter()
@@ -195,22 +213,20 @@ def load_silver(spark: SparkSession, store: TableStore, run_id: str, as_of: dt.d
     def _raw(table: str) -> DataFrame:
         return raw_tables[table] if raw_tables is not None else store.read(RAW, table)
 
-    def load(table: str) -> tuple[str, int]:
-        if (CLEANSED, table) in skip:
-            rows = store.current()[(CLEANSED, table)].rows
-            store.log(run_id, "load_silver", CLEANSED, table, "skipped", rows, 0.0)
-            return table, rows
+    def stage(table: str) -> tuple[StagedTable, float]:
         build = SILVER_BUILDERS[table]
-        staged, secs = _step(store, run_id, "load_silver", CLEANSED, table,
-                             lambda: store.stage(build(_raw(table), as_of), CLEANSED, table, run_id))
+        staged = _step(store, run_id, "load_silver", CLEANSED, table,
+                       lambda: store.stage(build(_raw(table), as_of), CLEANSED, table, run_id))
         hook("staged", CLEANSED, table)
-        store.commit([staged], run_id)
-        store.log(run_id, "load_silver", CLEANSED, table, "written", staged.rows, secs)
-        hook("committed", CLEANSED, table)
-        return table, staged.rows
+        return staged
 
+    for table in SILVER_BUILDERS:
+        if (CLEANSED, table) in skip:
+            store.log(run_id, "load_silver", CLEANSED, table, "skipped", store.current()[(CLEANSED, table)].rows, 0.0)
     try:
-        out = _in_parallel(list(SILVER_BUILDERS), load)
+        staged = _in_parallel([t for t in SILVER_BUILDERS if (CLEANSED, t) not in skip], stage)
+        _commit_each(store, run_id, "load_silver", staged, hook)
+        out = [(t, store.current()[(CLEANSED, t)].rows) for t in SILVER_BUILDERS]
     finally:
         store.flush_log()
     store.log(run_id, "load_silver", CLEANSED, None, "batch", sum(r for _, r in out),
@@ -277,13 +293,21 @@ def refresh_warehouse(spark: SparkSession, feeds: list[str] | str, store: TableS
                       max_errors: int | None = None, hook: Hook = _noop) -> DataFrame:
     """Feeds to raw, cleansed and star-schema tables in one run.
 
-    ``feeds`` are CSV feed files or folders. Tables already committed by
-    this run id (a restart after a stop) are skipped, the others redone.
-    Returns ``layer, table_name, row_count`` for the 15 tables of the run.
+    ``feeds`` are CSV feed files or folders. A run that stopped is resumed when it is
+    started again with the same run id and the same files (path, size and time):
+    tables it has committed are skipped, the others redone. After a finished run, or
+    with other files, everything is loaded anew. Returns ``layer, table_name,
+    row_count`` for the 15 tables of the run.
     """
     run_id = run_id or run_id_for(as_of)
-    done = set(store.committed_in_run(run_id))
-    store.log(run_id, "refresh", None, None, "resumed" if done else "started", None, 0.0)
+    delivery = str(list_files(spark, feeds).agg(F.count("*"), F.sum(
+        F.xxhash64("file_path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+    starts = (store.run_log(run_id).where((F.col("step") == "refresh") & F.col("action").isin("started", "finished"))
+              .orderBy(F.desc("sequence")).limit(1).collect())
+    resumes = bool(starts) and starts[0]["action"] == "started" and starts[0]["source"] == delivery
+    done = set(store.committed_in_run(run_id, starts[0]["sequence"])) if resumes else set()
+    store.log(run_id, "refresh", None, None, "resumed" if resumes else "started", None, 0.0, source=delivery)
+    store.flush_log()
 
     start = time.perf_counter()
     raw_done = all((RAW, t) in done for t in RAW_TABLES)
@@ -292,7 +316,7 @@ def refresh_warehouse(spark: SparkSession, feeds: list[str] | str, store: TableS
     else:
         for t in RAW_TABLES:
             store.log(run_id, "load_bronze", RAW, t, "skipped", store.current()[(RAW, t)].rows, 0.0)
-    raw_rows = sum(store.current()[(RAW, t)].rows for t in RAW_TABLES)
+    raw_rows = sum(store.current()[(RAW, t)].rows for t in RAW_TABLES if (RAW, t) in store.current())
     store.log(run_id, "load_bronze", RAW, None, "batch", raw_rows, time.perf_counter() - start)
 
     load_silver(spark, store, run_id, as_of, skip=done, hook=hook)
@@ -331,6 +355,8 @@ def load_failure_report(store: TableStore, run_id: str) -> DataFrame:
 
 
 def rewritten_tables(store: TableStore, run_id: str) -> DataFrame:
-    """Tables a run wrote (action ``written``), with how many times."""
-    return (store.run_log(run_id).where(F.col("action") == "written")
+    """Tables a run wrote since it was last started or resumed, with how many times."""
+    log = store.run_log(run_id)
+    since = log.where((F.col("step") == "refresh") & F.col("action").isin("started", "resumed")).agg(F.max("sequence")).first()[0]
+    return (log.where((F.col("action") == "written") & (F.col("sequence") > F.lit(since or 0)))
             .groupBy("layer", "table_name").agg(F.count(F.lit(1)).alias("writes")))

@@ -303,23 +303,14 @@ def _pairs_within_orders(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("product_key_a", "product_key_b").agg(F.count(F.lit(1)).alias("_orders"))
 
 
-def product_pair_affinity(fact: DataFrame, min_orders: int = 3, large_order: int = 1000) -> DataFrame:
+def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products bought in the same order, in at least ``min_orders``
     orders, with their support among all orders.
 
     A product in fewer than ``min_orders`` orders cannot be part of a
     qualifying pair, so such products are removed first (the a-priori rule).
-    Pairs of orders with at most ``large_order`` distinct products come from
-    an equi-join on the order, partially aggregated before the shuffle.
-
-    Orders with more products are not expanded into all their pairs when
-    there are fewer than ``min_orders`` of them: a pair found only in large
-    orders then appears in too few orders to qualify, so every qualifying
-    pair is among the pairs of normal orders, and each of those candidates
-    gets its large-order hits by joining to the large orders' products
-    (at most one row per candidate and large order). With ``min_orders`` or
-    more large orders, their pairs are formed as well, spread over tasks by
-    adaptive skew handling. Either way the counts are exact.
+    Pairs come from an equi-join on the order, which adaptive execution splits
+    where an order is very long, partially aggregated before the shuffle.
     """
     # Written once: it gives both the order total and the pairs.
     order_lines = materialize(fact.select("order_number", "product_key").distinct(), "order-lines")
@@ -327,28 +318,7 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3, large_order: int
     lines = order_lines.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())
     frequent = (lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
                 .where(F.col("_orders") >= min_orders).select("product_key"))
-    kept = lines.join(frequent, "product_key", "left_semi")
-    large = (kept.groupBy("order_number").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > large_order).select("order_number"))
-    large_count = large.count()
-    if large_count == 0:
-        counted = _pairs_within_orders(kept)
-    else:
-        normal_lines = kept.join(large, "order_number", "left_anti")
-        large_lines = kept.join(large, "order_number", "left_semi")
-        normal = _pairs_within_orders(normal_lines)
-        if large_count >= min_orders:
-            extra = _pairs_within_orders(large_lines).withColumnRenamed("_orders", "_large")
-        else:
-            la = large_lines.select(F.col("order_number").alias("_oa"), F.col("product_key").alias("product_key_a"))
-            lb = large_lines.select(F.col("order_number").alias("_ob"), F.col("product_key").alias("product_key_b"))
-            hits = (normal.select("product_key_a", "product_key_b").join(la, "product_key_a")
-                    .join(lb, "product_key_b").where(F.col("_oa") == F.col("_ob")))
-            extra = hits.groupBy("product_key_a", "product_key_b").agg(F.count(F.lit(1)).alias("_large"))
-        how = "full" if large_count >= min_orders else "left"
-        counted = (normal.join(extra, ["product_key_a", "product_key_b"], how)
-                   .select("product_key_a", "product_key_b",
-                           (F.coalesce("_orders", F.lit(0)) + F.coalesce("_large", F.lit(0))).alias("_orders")))
+    counted = _pairs_within_orders(lines.join(frequent, "product_key", "left_semi"))
     return (counted.where(F.col("_orders") >= min_orders)
             .select("product_key_a", "product_key_b", F.col("_orders").cast("long").alias("orders_together"),
                     (F.col("_orders") / F.lit(max(total, 1))).cast("double").alias("support")))

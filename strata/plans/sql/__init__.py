@@ -3,8 +3,9 @@
 Each ``<name>.sql`` file is the body of one query over the raw tables and
 over other queries' results by name. ``reference_sql`` prepends the results
 a body uses as common table expressions, so the returned text runs against
-the six raw tables alone (registered as views under their names). The run
-date is fixed at 2026-01-01. Tests compare each Spark query with it.
+the six raw tables (registered as views under their names) and the results
+named by ``inputs``, which have no SQL of their own. The run date is fixed at
+2026-01-01. Tests compare each Spark query with it.
 """
 
 from __future__ import annotations
@@ -91,10 +92,19 @@ def _closure(name: str, seen: list[str]) -> None:
             seen.append(dep)
 
 
+def inputs(name: str) -> list[str]:
+    """Results that query ``name`` reads, directly or not, and that have no SQL:
+    register them as views beside the raw tables."""
+    deps: list[str] = []
+    _closure(name, deps)
+    return [d for d in deps if d not in available()]
+
+
 def reference_sql(name: str) -> str:
     """Self-contained reference SQL for query ``name``."""
     deps: list[str] = []
     _closure(name, deps)
+    deps = [d for d in deps if d in available()]
     if not deps:
         return body(name)
     ctes = ",\n".join(f"{d} AS (\n{body(d)}\n)" for d in deps)

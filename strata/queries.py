@@ -301,17 +301,26 @@ def check_duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFra
     return merges.check_duplicate_sales_lines(read_raw(spark, source_dir, "crm_sales_details"))
 
 
+def _stored(spark: SparkSession, source_dir: str, table: str):
+    """A new store holding one raw table and its cleansed form."""
+    store = _new_store(spark, "merge")
+    raw = store.write(read_raw(spark, source_dir, table), "raw", table, "seed")
+    store.write(silver.SILVER_BUILDERS[table](spark.read.parquet(raw.path), AS_OF), "cleansed", table, "seed")
+    return store
+
+
 def merge_customer_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleansed customers after the customer lines delivered in ``feed_lines``."""
-    delivered = merges.delivered_rows(_feed_lines(spark, source_dir), "crm_cust_info")
-    return merges.merge_customer_delivery(read_raw(spark, source_dir, "crm_cust_info"), delivered, AS_OF)
+    """Store the customers, apply the customer lines delivered in ``feed_lines``
+    (rejected ones are quarantined) and return the stored cleansed customers."""
+    store = _stored(spark, source_dir, "crm_cust_info")
+    return merges.apply_customer_delivery(spark, store, _feed_lines(spark, source_dir), AS_OF)
 
 
 def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleansed sales after the order lines delivered in ``feed_lines``."""
-    delivered = merges.delivered_rows(_feed_lines(spark, source_dir), "crm_sales_details")
-    return merges.merge_sales_corrections(silver_crm_sales(spark, source_dir),
-                                          silver.silver_crm_sales(delivered, AS_OF))
+    """Store the sales, apply the order lines delivered in ``feed_lines``
+    (rejected ones are quarantined) and return the stored cleansed sales."""
+    store = _stored(spark, source_dir, "crm_sales_details")
+    return merges.apply_sales_delivery(spark, store, _feed_lines(spark, source_dir), AS_OF)
 
 
 # --------------------------------------------------------------- estimates

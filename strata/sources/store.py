@@ -165,9 +165,13 @@ class TableStore:
         """Current version of every committed table."""
         return {k: v[0] for k, v in self._load().items()}
 
-    def committed_in_run(self, run_id: str) -> dict[tuple[str, str], StagedTable]:
-        """Tables whose current version was committed by ``run_id``."""
-        return {k: v[0] for k, v in self._load().items() if v[1] == run_id}
+    def committed_in_run(self, run_id: str, since: int = 0) -> dict[tuple[str, str], StagedTable]:
+        """Tables whose current version was committed by ``run_id``, after the log's sequence number ``since``."""
+        return {k: v[0] for k, v in self._load().items() if v[1] == run_id and v[2] > since}
+
+    def was_committed(self, run_id: str) -> bool:
+        """Whether ``run_id`` ever committed a table, current or not."""
+        return bool(self.commits().where(F.col("run_id") == run_id).limit(1).count())
 
     def path(self, layer: str, table_name: str) -> str:
         table = self.current().get((layer, table_name))

@@ -9,15 +9,34 @@ import os
 import duckdb
 
 from strata.schemas import RAW_TABLES
-from strata.plans.sql import reference_sql
+from strata import queries
+from strata.plans.sql import inputs, reference_sql
+from strata.session import local_path, scratch_dir
 
+_written: dict[tuple[str, str], str] = {}
 
-def duckdb_rows(source_dir: str, sql: str, tables=(*RAW_TABLES, "feed_lines")):
+
+def _result_path(spark, source_dir: str, name: str) -> str:
+    """Parquet files of a query's result, written once for each folder of tables."""
+    if (source_dir, name) not in _written:
+        _written[source_dir, name] = path = scratch_dir(spark, "reference-input")
+        getattr(queries, name)(spark, source_dir).write.parquet(path)
+    return os.path.join(local_path(_written[source_dir, name]), "*.parquet")
+
+
+def result_paths(spark, source_dir: str, name: str) -> dict[str, str]:
+    """Files of the results that the reference SQL of ``name`` reads beside the raw tables."""
+    return {n: _result_path(spark, source_dir, n) for n in inputs(name)}
+
+
+def duckdb_rows(source_dir: str, sql: str, tables=(*RAW_TABLES, "feed_lines"), results=None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (results or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
@@ -49,7 +68,7 @@ def normalise(rows):
 
 def assert_matches_reference(df, source_dir: str, name: str, ordered: bool = False):
     """The Spark DataFrame ``df`` equals the reference SQL of ``name``."""
-    cols, expected = duckdb_rows(source_dir, reference_sql(name))
+    cols, expected = duckdb_rows(source_dir, reference_sql(name), results=result_paths(df.sparkSession, source_dir, name))
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     got = [tuple(r) for r in df.collect()]
     if ordered:

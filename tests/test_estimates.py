@@ -8,13 +8,13 @@ import pytest
 from strata import queries
 from strata.plans.sql import reference_sql
 from strata.schemas import RAW_SCHEMAS
-from tests.oracle import duckdb_rows
+from tests.oracle import duckdb_rows, result_paths
 
 DIRS = ["sf001", "odd_dir"]
 
 
-def _exact(source_dir, sql):
-    return duckdb_rows(source_dir, sql)[1]
+def _exact(source_dir, sql, results=None):
+    return duckdb_rows(source_dir, sql, results=results)[1]
 
 
 @pytest.mark.parametrize("which", DIRS)
@@ -24,7 +24,7 @@ def test_distinct_customers_within_five_percent(spark, request, which):
            for r in queries.approx_distinct_customers_by_month(spark, d).collect()}
     exact = _exact(d, f"""WITH f AS ({reference_sql('fct_sales')})
         SELECT CAST(date_trunc('month', order_date) AS DATE), count(*), count(DISTINCT customer_key)
-        FROM f WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1""")
+        FROM f WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1""", result_paths(spark, d, "fct_sales"))
     assert set(got) == {m for m, _, _ in exact}
     for month, lines, distinct in exact:
         assert got[month][0] == lines
@@ -37,7 +37,7 @@ def test_order_value_quantiles_within_rank_error(spark, request, which):
     got = {r["order_year"]: r for r in queries.approx_order_value_quantiles(spark, d).collect()}
     values = _exact(d, f"""WITH o AS ({reference_sql('order_summary')})
         SELECT CAST(year(order_date) AS INTEGER), list(total_sales ORDER BY total_sales)
-        FROM o WHERE order_date IS NOT NULL AND total_sales IS NOT NULL GROUP BY 1""")
+        FROM o WHERE order_date IS NOT NULL AND total_sales IS NOT NULL GROUP BY 1""", result_paths(spark, d, "order_summary"))
     assert set(got) == {y for y, _ in values}
     for year, sorted_values in values:
         n = len(sorted_values)

@@ -1,5 +1,6 @@
 """Load jobs against a table store in a new temporary folder."""
 
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,56 @@ def test_publish_gold_registers_catalog_names(spark, sf0001):
         assert spark.table(f"gold.{name}").count() == counts[name]
     assert spark.sql("SELECT count(*) FROM gold.fct_sales f JOIN gold.dim_products p "
                      "ON f.product_key = p.product_key").first()[0] <= counts["fct_sales"]
+
+
+def _deliver(folder, **files):
+    """Feed files made up for a test, with a header line each."""
+    for name, lines in files.items():
+        path = os.path.join(folder, "source", name + ".csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("\n".join(["header", *lines]) + "\n")
+    return folder
+
+
+CUSTOMER = "{0},CU{0},Ann,Lee,S,F,2024-01-31"
+EMPTY = {"prd_info": [], "CUST_AZ12": [], "LOC_A101": [], "PX_CAT_G1V2": []}
+
+
+def test_two_deliveries_on_one_date_and_a_header_only_feed(spark, tmp_dir):
+    store = TableStore(spark, os.path.join(tmp_dir, "store"))
+    first = _deliver(os.path.join(tmp_dir, "a"), cust_info=[CUSTOMER.format(1), ""], notes=["x"],
+                     sales_details=["SO1,P1,1,20240101,20240102,20240103,10,1,10"], **EMPTY)
+    jobs.refresh_warehouse(spark, first, store)
+    assert store.read("raw", "crm_cust_info").count() == store.read("raw", "crm_sales_details").count() == 1
+    assert [r["reason"] for r in store.read("quarantine", "rejected_lines").collect()] == ["field_count"]  # the blank line
+    log = store.run_log().where("action = 'unknown_file'").collect()
+    assert [r["source"].rsplit("/", 1)[1] for r in log] == ["notes.csv"]
+    second = _deliver(os.path.join(tmp_dir, "b"), cust_info=[CUSTOMER.format(i) for i in (2, 3)], sales_details=[], **EMPTY)
+    jobs.refresh_warehouse(spark, second, store)
+    assert sorted(r["cst_id"] for r in store.read("cleansed", "crm_cust_info").collect()) == [2, 3]
+    assert store.read("raw", "crm_sales_details").count() == 0
+
+
+def test_nothing_is_committed_after_a_failed_step(spark, sf0001, tmp_dir):
+    store = TableStore(spark, tmp_dir)
+    raw = read_raw_tables(spark, sf0001)
+    raw["crm_cust_info"] = raw["crm_cust_info"].drop("cst_id")
+    with pytest.raises(Exception):
+        jobs.load_silver(spark, store, "r", raw_tables=raw)
+    assert store.current() == {}
+
+
+def test_an_old_delivery_does_not_undo_a_later_correction(spark, tmp_dir):
+    store = TableStore(spark, tmp_dir)
+    store.write(spark.createDataFrame([], RAW_SCHEMAS["crm_sales_details"]), "raw", "crm_sales_details", "seed")
+    jobs.load_silver(spark, store, "seed", raw_tables={t: spark.createDataFrame([], s) for t, s in RAW_SCHEMAS.items()})
+
+    def lines(amount):  # the same path each time, as a corrected file has
+        rows = [("d/sales_details.csv", 1, "header"), ("d/sales_details.csv", 2, f"SO1,P1,1,20240101,20240102,20240103,{amount},1,{amount}")]
+        return spark.createDataFrame(rows, "file_path string, line_no int, line string")
+
+    for amount in (10, 20, 10):
+        merges.apply_sales_delivery(spark, store, lines(amount))
+    for layer in ("raw", "cleansed"):
+        assert [r["sls_sales"] for r in store.read(layer, "crm_sales_details").collect()] == [20]

@@ -128,6 +128,6 @@ def test_pair_affinity_with_large_orders(spark, large_orders):
         rows += [(f"BIG{h}", p) for p in range(1, 61)]
     fact = spark.createDataFrame(rows, "order_number string, product_key long")
     got = {(r["product_key_a"], r["product_key_b"]): (r["orders_together"], round(r["support"], 12))
-           for r in product_pair_affinity(fact, min_orders=3, large_order=20).collect()}
+           for r in product_pair_affinity(fact, min_orders=3).collect()}
     expected = {k: (v, round(s, 12)) for k, (v, s) in _brute_force_pairs(rows, 3).items()}
     assert got == expected
