@@ -1,12 +1,13 @@
-"""Command line: run a named query, a warehouse refresh or the quality checks.
+"""Command line: run a named query, a warehouse refresh or the quality checks, or create empty tables.
 
     python -m strata query NAME --source DIR --out DIR
     python -m strata refresh --feeds DIR --store DIR [--as-of YYYY-MM-DD]
-    python -m strata checks --source DIR --review DIR
+    python -m strata checks --source DIR --review DIR [--as-of YYYY-MM-DD]
+    python -m strata create --store DIR
 
 With ``spark-submit``, pass this file as the application. The session is
 the one spark-submit configures, or a local one with the recommended
-settings; set ``--input-bytes`` to size shuffle partitions for the data.
+settings; set ``--shuffle-bytes`` to size shuffle partitions for the data.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ import sys
 from pyspark.sql import SparkSession
 
 
-def _session(input_bytes: int | None) -> SparkSession:
+def _session(shuffle_bytes: int | None) -> SparkSession:
     from strata.session import build_session
     active = SparkSession.getActiveSession()
-    return active or build_session("strata", input_bytes=input_bytes)
+    return active or build_session("strata", shuffle_bytes=shuffle_bytes)
+
+
+def _run_date(given: str | None) -> dt.date:
+    return dt.date.fromisoformat(given) if given else dt.date.today()
 
 
 def _query_names() -> list[str]:
@@ -33,7 +38,7 @@ def _query_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="strata", description=__doc__.splitlines()[0])
-    parser.add_argument("--input-bytes", type=int, default=None, help="approximate input size")
+    parser.add_argument("--shuffle-bytes", type=int, default=None, help="approximate size of the largest shuffle")
     sub = parser.add_subparsers(dest="command", required=True)
     q = sub.add_parser("query", help="run a named query over raw tables and write Parquet")
     q.add_argument("name", choices=_query_names())
@@ -46,21 +51,31 @@ def main(argv: list[str] | None = None) -> int:
     c = sub.add_parser("checks", help="run the quality checks over raw tables")
     c.add_argument("--source", required=True)
     c.add_argument("--review", required=True, help="folder for each check's rows")
+    c.add_argument("--as-of", default=None, help="run date, YYYY-MM-DD (default: today)")
+    n = sub.add_parser("create", help="create the empty raw and cleansed tables of a new store")
+    n.add_argument("--store", required=True, help="table store folder")
     args = parser.parse_args(argv)
 
-    spark = _session(args.input_bytes)
+    spark = _session(args.shuffle_bytes)
     if args.command == "query":
         from strata import queries
         getattr(queries, args.name)(spark, args.source).write.mode("errorifexists").parquet(args.out)
     elif args.command == "refresh":
         from strata.plans import jobs
         from strata.sources.store import TableStore
-        as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
-        jobs.refresh_warehouse(spark, args.feeds, TableStore(spark, args.store), as_of).show(truncate=False)
+        jobs.refresh_warehouse(spark, args.feeds, TableStore(spark, args.store), _run_date(args.as_of)).show(truncate=False)
+    elif args.command == "create":
+        from strata.plans import jobs
+        from strata.sources.store import TableStore
+        store = TableStore(spark, args.store)
+        if store.current():
+            parser.error("the store has tables already")
+        for layer in (jobs.RAW, jobs.CLEANSED):
+            jobs.create_empty_tables(spark, store, layer)
     else:
         from strata.plans import checks, silver
         from strata.sources.tables import read_raw, read_raw_tables
-        tables = silver.build_silver(read_raw_tables(spark, args.source))
+        tables = silver.build_silver(read_raw_tables(spark, args.source), _run_date(args.as_of))
         checks.run_quality_checks(spark, tables, read_raw(spark, args.source, "crm_sales_details"),
                                   review_dir=args.review).show(truncate=False)
     return 0

@@ -24,6 +24,39 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "sales_amount", "quantity", "price"]
 
 
+#: What the columns of the published tables mean.
+COLUMN_COMMENTS = {
+    "customer_key": "Number of the customer row within this load; joins fct_sales to dim_customers",
+    "customer_id": "Customer id in the CRM system",
+    "customer_number": "Customer code that the CRM and ERP systems share",
+    "first_name": "Given name, trimmed",
+    "last_name": "Family name, trimmed",
+    "country": "Country of residence by its full name; n/a if unknown",
+    "marital_status": "Married, Single or n/a",
+    "gender": "Female, Male or n/a; the CRM value where it is known, else that of the ERP system",
+    "birthdate": "Date of birth; null if unknown or after the run date",
+    "create_date": "Day on which the CRM system created the customer record",
+    "product_key": "Number of the product row within this load; joins fct_sales to dim_products",
+    "product_id": "Id of the product version in the CRM system",
+    "product_number": "Product code, without its category prefix",
+    "product_name": "Name of the product",
+    "category_id": "Category code taken from the product key",
+    "category": "Product category; null if the code matches none",
+    "subcategory": "Division of the category",
+    "maintenance": "Whether the product needs maintenance (Yes or No)",
+    "cost": "Cost of one unit in whole currency units; 0 if unknown",
+    "product_line": "Product line by its full name; n/a if unknown",
+    "start_date": "First day on which this version of the product was valid",
+    "order_number": "Sales order; one order may have several lines",
+    "order_date": "Day of the order; null if the source date is invalid",
+    "shipping_date": "Day on which the order was shipped",
+    "due_date": "Day on which payment was due",
+    "sales_amount": "Amount of the line in whole currency units: quantity times price",
+    "quantity": "Units ordered",
+    "price": "Price of one unit in whole currency units",
+}
+
+
 def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers with ERP birth date, gender and country, numbered by id.
 

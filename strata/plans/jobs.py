@@ -282,7 +282,7 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str,
         store.flush_log()
         rows = [(s.table_name, s.rows) for s in staged]
     if register:
-        register_tables(spark, store, [GOLD])
+        register_tables(spark, store, [GOLD], gold.COLUMN_COMMENTS)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

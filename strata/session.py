@@ -30,16 +30,18 @@ RECOMMENDED_CONF = {
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def conf_for_input_size(input_bytes: int, advisory_bytes: int = ADVISORY_PARTITION_BYTES) -> dict[str, str]:
-    """Shuffle settings for a job reading about ``input_bytes``.
+def conf_for_shuffle_size(shuffle_bytes: int, advisory_bytes: int = ADVISORY_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle settings for a job whose largest shuffle moves about ``shuffle_bytes``.
+
+    That is far less than the job reads where filters, column pruning and partial aggregation come first.
 
     The initial shuffle partition count is sized so that each partition of
-    the largest shuffle holds about ``advisory_bytes`` (never fewer than
+    that shuffle holds about ``advisory_bytes`` (never fewer than
     200); adaptive execution then merges small partitions toward that size
     and splits skewed ones, so partitions fit in executor memory without
     spilling at any scale.
     """
-    partitions = max(200, -(-input_bytes // advisory_bytes))
+    partitions = max(200, -(-shuffle_bytes // advisory_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_bytes),
@@ -50,13 +52,13 @@ def conf_for_input_size(input_bytes: int, advisory_bytes: int = ADVISORY_PARTITI
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
-                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, shuffle_bytes: int | None = None) -> SparkSession:
     """Create or reuse a session with the warehouse's recommended settings,
-    with shuffle settings sized for ``input_bytes`` when given."""
+    with shuffle settings sized for ``shuffle_bytes`` when given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    sized = conf_for_input_size(input_bytes) if input_bytes else {}
+    sized = conf_for_shuffle_size(shuffle_bytes) if shuffle_bytes else {}
     for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -65,12 +67,12 @@ def build_session(app_name: str = "strata", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only a local-mode session without
-    the setting gets a fresh folder of its own; a cluster session must name
+    The setting is read from the session; without it, the folder given to
+    ``SparkContext.setCheckpointDir`` counts. Only a local-mode session with neither gets a fresh folder of its own; a cluster session must name
     a shared folder, since executors cannot see a machine-local one.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")

@@ -152,6 +152,21 @@ def test_command_line_query(spark, sf0001, tmp_dir):
     assert spark.read.parquet(out).count() == queries.current_products_by_category_line(spark, sf0001).count()
 
 
+def test_command_line_creates_empty_tables_once(spark, tmp_dir):
+    from strata.cli import main
+    assert main(["create", "--store", tmp_dir]) == 0
+    current = TableStore(spark, tmp_dir).current()
+    assert len(current) == 12 and {t.rows for t in current.values()} == {0}
+    with pytest.raises(SystemExit):
+        main(["create", "--store", tmp_dir])
+
+
+def test_scratch_folders_follow_the_checkpoint_folder_set_on_the_context(spark):
+    from strata.session import checkpoint_root
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        assert checkpoint_root(spark) == spark.sparkContext.getCheckpointDir()
+
+
 def test_new_store_and_reopened_store_agree(spark, tmp_dir):
     fresh = TableStore(spark, tmp_dir, new=True)
     assert fresh.current() == {}
@@ -163,6 +178,7 @@ def test_publish_gold_registers_catalog_names(spark, sf0001):
     counts = {r["table_name"]: r["row_count"] for r in queries.publish_gold(spark, sf0001).collect()}
     for name in ("dim_customers", "dim_products", "fct_sales"):
         assert spark.table(f"gold.{name}").count() == counts[name]
+        assert all(c.description for c in spark.catalog.listColumns(f"gold.{name}"))
     assert spark.sql("SELECT count(*) FROM gold.fct_sales f JOIN gold.dim_products p "
                      "ON f.product_key = p.product_key").first()[0] <= counts["fct_sales"]
 

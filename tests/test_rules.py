@@ -138,6 +138,6 @@ def test_int_date_matches_text_parser_over_a_century(spark):
 
 
 def test_shuffle_sizing_grows_with_input():
-    from strata.session import conf_for_input_size
-    assert conf_for_input_size(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
-    assert conf_for_input_size(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 1024 * 4)
+    from strata.session import conf_for_shuffle_size
+    assert conf_for_shuffle_size(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
+    assert conf_for_shuffle_size(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 1024 * 4)
