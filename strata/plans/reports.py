@@ -186,13 +186,12 @@ def product_line_yoy_growth(fact: DataFrame) -> DataFrame:
     yearly = (fact.where(F.col("order_date").isNotNull())
               .groupBy("product_line", F.year("order_date").alias("order_year"))
               .agg(_sum0("sales_amount").alias("total_sales")))
-    prev = yearly.select(F.col("product_line").alias("_pl"), (F.col("order_year") + 1).alias("_y"),
-                         F.col("total_sales").alias("previous_sales"))
-    joined = yearly.join(prev, yearly["product_line"].eqNullSafe(prev["_pl"]) &
-                         (yearly["order_year"] == prev["_y"]), "left")
+    before = F.lag(F.struct("order_year", "total_sales")).over(Window.partitionBy("product_line").orderBy("order_year"))
+    yearly = yearly.withColumn("_before", before).withColumn(
+        "previous_sales", F.when(F.col("_before.order_year") == F.col("order_year") - 1, F.col("_before.total_sales")))
     growth = F.when(F.col("previous_sales") != 0,
                     (F.col("total_sales") - F.col("previous_sales")) / F.col("previous_sales"))
-    return joined.select("product_line", "order_year", "total_sales", "previous_sales",
+    return yearly.select("product_line", "order_year", "total_sales", "previous_sales",
                          growth.cast("double").alias("growth"))
 
 
