@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a near-duplicate of smaller doc_id."""
+    """One document of each group of near-duplicates: that with the smallest doc_id."""
     return simhash.first_of_each(docs, "doc_id", "text")
 
 

@@ -36,4 +36,4 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _fingerprint(edges: DataFrame) -> tuple:
     """Differs between two sets of links, but for chance."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.sum("v")).first())
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.sum(F.col("v").cast("decimal(38,0)"))).first())

@@ -88,6 +88,13 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
+def _components(prints: DataFrame, distance: int) -> DataFrame:
+    """(bits, component_id) for each fingerprint in ``prints`` (columns id and bits), by the smallest id that links reach."""
+    groups = materialize(prints.groupBy("bits").agg(F.min("id").alias("id")), "fingerprint-groups")
+    components = connected_components(close_pairs(groups, distance))
+    return groups.join(components, groups["id"] == components["node"], "left").select("bits", F.coalesce("component", "id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, key: str, text: str, words: int = 3, distance: int = 2) -> DataFrame:
     """For each document its ``key``, its fingerprint (16 hexadecimal digits) and component_id: the smallest
     key among the documents that links of at most ``distance`` differing bits reach.
@@ -97,14 +104,20 @@ def near_duplicates(docs: DataFrame, key: str, text: str, words: int = 3, distan
     an empty table gives no rows.
     """
     prints = materialize(docs.select(F.col(key).alias("id"), fingerprint(docs, F.col(text), words).alias("bits")), "fingerprints")
-    groups = materialize(prints.groupBy("bits").agg(F.min("id").alias("id")), "fingerprint-groups")
-    components = connected_components(close_pairs(groups, distance))
-    groups = groups.join(components, groups["id"] == components["node"], "left").select("bits", F.coalesce("component", "id").alias("component_id"))
-    return (prints.join(groups, "bits")
+    return (prints.join(_components(prints, distance), "bits")
             .select(F.col("id").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def first_of_each(docs: DataFrame, key: str, text: str, words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without those that have a near-duplicate with a smaller key."""
-    kept = near_duplicates(docs, key, text, words, distance).where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi")
+    """Exactly one row of each group of near-duplicates: that with the smallest key.
+
+    A null key comes after all others. Of several rows with the smallest key, such as one delivered twice, any one stays.
+    """
+    # Written with the texts, since a row's id may differ the next time that the input is read.
+    known = materialize(docs.withColumn("_strata_row", F.monotonically_increasing_id())
+                        .withColumn("_strata_bits", fingerprint(docs, F.col(text), words)), "fingerprinted-documents")
+    rows = known.select(F.col("_strata_row").alias("id"), F.col("_strata_bits").alias("bits"), F.col(key).alias("key"))
+    order = F.struct(F.col("key").isNull().alias("last"), "key", "id")
+    kept = (rows.groupBy("bits").agg(F.min(order).alias("first")).join(_components(rows, distance), "bits")
+            .groupBy("component_id").agg(F.min("first").alias("first")).select(F.col("first.id").alias("_strata_row")))
+    return known.join(kept, "_strata_row", "left_semi").drop("_strata_row", "_strata_bits")

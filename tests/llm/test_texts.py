@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import bpe, contamination, quality, repeats, sharding, simhash, token_records
+from strata.llm.components import connected_components
 from strata.llm.suffixes import suffix_order
 
 DOCS = "doc_id long, text string, id string, core string, bits string"
@@ -111,6 +112,21 @@ def test_simhash_groups_against_all_pairs(spark, odd_texts):
     assert bits[0] == bits[1] == bits[2] == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcd"}
+    rows = [(None, "a"), (1, "b"), (1, "b"), (None, "c"), (None, "c"), (7, "c"), (1, "d")]
+    df = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string")
+    found = simhash.first_of_each(df, "doc_id", "text")
+    assert found.columns == df.columns
+    assert sorted((r.text[0], r.doc_id) for r in found.collect()) == [("a", None), ("b", 1), ("c", 7), ("d", 1)]
+
+
+def test_large_ids_in_components(spark):
+    top = (1 << 63) - 1
+    links = spark.createDataFrame([(top, top - 1), (top - 2, top - 3)], "a long, b long")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {top: top - 1, top - 1: top - 1, top - 2: top - 3, top - 3: top - 3}
+
+
 def test_contamination_against_all_windows(spark):
     item = " ".join(f"w{i}" for i in range(20))
     items = spark.createDataFrame([(1, item), (2, "Two words"), (3, None), (4, "..."), (None, "lone")], "item_id long, text string")
