@@ -29,21 +29,29 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Names of classes, ids and roles that mark what isn't part of the article.
-_SIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+#: A layout that only has such a part (has-sidebar) isn't one.
+_SIDE = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 ARTICLE = r"(?i)<(article|main)[\s>/]"
 
 
 def blocks(html: str) -> list[str]:
-    """The text blocks of a page's article, or of the whole page if it marks none."""
+    """The text blocks of a page's article, or of the whole page if it marks none.
+
+    Unwanted elements inside an article are left out; those around it don't matter, unless another article stands in fewer
+    of them: then this one is a teaser or a comment. A form around an article never counts, and on
+    pages that mark none only a form's controls and their labels are left out.
+    """
     marked = re.search(ARTICLE[4:], html, re.I) is not None
-    found: list[str] = []
+    outside = (False, not marked, 0)
+    found: dict[int, list[str]] = {}  # by the number of unwanted elements around the article
     words: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether what it holds is unwanted, whether it is in the article
-    unwanted, inside = False, not marked
+    # Tag, whether what it holds is unwanted, whether it is in an article, and the unwanted elements around that or, outside, around the tag's content.
+    open_tags: list[tuple[str, bool, bool, int]] = []
+    unwanted, inside, around = outside
 
     def end_block() -> None:
         if text := " ".join(unescape("".join(words)).split()):
-            found.append(text)
+            found.setdefault(around, []).append(text)
         words.clear()
 
     for piece in _PIECE.finditer(html):
@@ -61,18 +69,24 @@ def blocks(html: str) -> list[str]:
         if tag in _VOID:
             continue
         if piece["close"]:
-            if any(t == tag for t, _, _ in open_tags):
+            if any(t[0] == tag for t in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
         else:
             if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()  # these end where the next one starts
             side = any(_SIDE.search(a or b or c) for a, b, c in _NAMED.findall(piece["more"])) if piece["more"] else False
-            above = open_tags[-1] if open_tags else ("", False, not marked)
-            open_tags.append((tag, above[1] or tag in _UNWANTED or (side and tag not in ("html", "body", "article", "main")), above[2] or tag in ("article", "main")))
-        unwanted, inside = open_tags[-1][1:] if open_tags else (False, not marked)
+            _, above, within, depth = open_tags[-1] if open_tags else ("", *outside)
+            if tag in ("article", "main"):
+                open_tags.append((tag, False, True, depth))
+            else:
+                form = tag == "form"
+                label = not marked and tag in ("label", "datalist") and any(t[0] == "form" for t in open_tags)
+                drop = side and tag not in ("html", "body") or label or tag in _UNWANTED and not (form and not marked)
+                open_tags.append((tag, above or drop, within, depth + (marked and drop and (side or not form))))
+        unwanted, inside, around = open_tags[-1][1:] if open_tags else outside
     end_block()
-    return found
+    return found[min(found)] if found else []
 
 
 def unique_runs(pages: list[list[str]]) -> list[list[str]]:

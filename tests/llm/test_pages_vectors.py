@@ -40,6 +40,21 @@ def test_article_text():
     assert page_text.blocks(html) == ["A & B", "One two three", "Four < five"]
 
 
+def test_article_in_unwanted_surroundings():
+    article = "<article><h1>A</h1><form>Your mail <input></form><div class='share'>Share</div><p>Text</p></article>"
+    teaser = "<aside><article>Read this too</article></aside>"
+    for start, end in [("<form>", "</form>"), ("<div class='content has-sidebar'>", "</div>"), ("<div class='content sidebar-left'>", "</div>"), ("<main><h1>Top</h1><form>", "</form></main>")]:
+        top = ["Top"] if "Top" in start else []
+        assert page_text.blocks(f"<body>{start}{article}{teaser}{end}</body>") == [*top, "A", "Text"]
+    assert page_text.blocks("<main>Text<div class='comments'><article>I agree</article></div></main>") == ["Text"]
+    assert page_text.blocks("<article><nav>Menu</nav></article>") == []
+
+
+def test_text_in_a_form_without_article():
+    html = "<form><nav>Menu</nav><p>Text</p><label>Name</label><input><select><option>One</select><button>Send</button><p>More</p></form>"
+    assert page_text.blocks(html) == ["Text", "More"]
+
+
 def test_shared_runs_go_where_no_article_is_marked(spark):
     menu = "<div>these are the ten words that all our pages show</div>"
     rows = [(i, f"http://h.example/{i}", f"<body>{menu}<p>Page {i} tells its own story.</p>") for i in range(3)] + [(9, None, None)]
