@@ -90,9 +90,14 @@ def blocks(html: str) -> list[str]:
 
 
 def unique_runs(pages: list[list[str]]) -> list[list[str]]:
-    """The blocks of several pages of one host without the runs of ``RUN`` words or more that different pages share."""
+    """The blocks of several pages of one host without the runs of ``RUN`` words or more that different pages share.
+
+    Pages with equal blocks, such as one page under two addresses, count as one.
+    """
     words, owner = [], []
-    for number, page in enumerate(pages):
+    numbers: dict[tuple[str, ...], int] = {}
+    for page in pages:
+        number = numbers.setdefault(tuple(page), len(numbers))
         for block in page:
             words += [*block.split(), ""]  # no run goes beyond a block
             owner += [number] * (len(words) - len(owner))

@@ -60,3 +60,10 @@ def test_shared_runs_go_where_no_article_is_marked(spark):
     rows = [(i, f"http://h.example/{i}", f"<body>{menu}<p>Page {i} tells its own story.</p>") for i in range(3)] + [(9, None, None)]
     found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Page {i} tells its own story." for i in range(3)} | {9: ""}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "This story has more than eight words and stands on one page only."
+    urls = ["http://h.example/a", "http://h.example/a", "http://h.example/a?utm_source=x"]
+    df = spark.createDataFrame([(i, url, f"<p>{story}</p>") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    assert [r.text for r in page_text.extract(df, "page_id", "url", "html").collect()] == [story] * 3
