@@ -1,8 +1,8 @@
 """The main text of web pages.
 
 Pages that mark their article (``article`` or ``main``) give the blocks inside it. On the others the blocks
-left after removing menus, headers, footers and the like may still hold a host's boilerplate: there the pages' words are
-joined host by host, a suffix array finds long runs that come back on different pages, and only the rest is kept.
+left after removing menus, headers, footers and the like may still hold a host's boilerplate: there hashes of all runs of
+words are counted over all pages of a host, runs that come back on different pages go, and only the rest is kept.
 """
 
 from __future__ import annotations
@@ -10,17 +10,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from strata.llm.chunks import bound_batches
-from strata.llm.suffixes import suffix_order
+from strata.operators.materialize import materialize
 
-#: Words that a run has at least to count as repeated, and pages of a host that are compared with each other.
-RUN, PAGES = 8, 500
+#: Words that a run has at least to count as repeated.
+RUN = 8
 _PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|noscript|template|svg|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
                     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|(?P<text>[^<]+|<)""", re.I | re.S)
 _UNWANTED = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
@@ -89,40 +89,29 @@ def blocks(html: str) -> list[str]:
     return found[min(found)] if found else []
 
 
-def unique_runs(pages: list[list[str]]) -> list[list[str]]:
-    """The blocks of several pages of one host without the runs of ``RUN`` words or more that different pages share.
+def _runs(words: list[str]) -> list[int]:
+    """Hashes of the runs of ``RUN`` words, by their first word."""
+    return [xxh64_intdigest(" ".join(words[at:at + RUN])) - (1 << 63) for at in range(len(words) - RUN + 1)]
 
-    Pages with equal blocks, such as one page under two addresses, count as one.
-    """
-    words, owner = [], []
-    numbers: dict[tuple[str, ...], int] = {}
-    for page in pages:
-        number = numbers.setdefault(tuple(page), len(numbers))
-        for block in page:
-            words += [*block.split(), ""]  # no run goes beyond a block
-            owner += [number] * (len(words) - len(owner))
-    covered = bytearray(len(words))
-    starts = (at for at in suffix_order(words) if at + RUN <= len(words) and "" not in words[at:at + RUN])
-    for _, same in groupby(starts, key=lambda at: words[at:at + RUN]):
-        places = list(same)
-        if len({owner[at] for at in places}) > 1:
-            for at in places:
+
+def without_runs(page: list[str], shared: set[int]) -> list[str]:
+    """The blocks of a page without the words that runs in ``shared`` cover."""
+    left = []
+    for block in page:
+        words = block.split()
+        covered = bytearray(len(words))
+        for at, run in enumerate(_runs(words)):
+            if run in shared:
                 covered[at:at + RUN] = b"\1" * RUN
-    kept, at = [], 0
-    for page in pages:
-        left = []
-        for block in page:
-            size = len(block.split())
-            left.append(" ".join(w for w, gone in zip(words[at:at + size], covered[at:at + size], strict=True) if not gone))
-            at += size + 1
-        kept.append([b for b in left if b])
-    return kept
+        left.append(" ".join(w for w, gone in zip(words, covered, strict=True) if not gone))
+    return [b for b in left if b]
 
 
 def extract(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     """For each page its ``key``, ``url`` and text: the blocks of its article, white space in each made one space, joined by an empty line.
 
-    Null and empty pages have an empty text. Keys and addresses may be null or repeated.
+    Null and empty pages have an empty text. Keys and addresses may be null or repeated. Pages of a host with
+    equal blocks, such as one page under two addresses, count as one when repeated runs are sought.
     """
     bound_batches(pages.sparkSession)
     page = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
@@ -132,17 +121,23 @@ def extract(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
         for texts in batches:
             yield pa.array((blocks(t.as_py()) for t in texts), pa.list_(pa.string()))
 
-    def keep_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, same in groupby(rows, key=lambda r: (r["host"], r["part"])):
-            group = list(same)
-            texts = ["\n\n".join(b) for b in unique_runs([r["blocks"] for r in group])]
-            yield pa.RecordBatch.from_arrays([pa.array([r["key"] for r in group], pa.int64()), pa.array([r["url"] for r in group], pa.string()), pa.array(texts, pa.string())], ["key", "url", "text"])
+    @F.arrow_udf("array<long>")
+    def runs_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:  # no run goes beyond a block
+            yield pa.array(([*{run for block in t.as_py() for run in _runs(block.split())}] for t in texts), pa.list_(pa.int64()))
+
+    @F.arrow_udf("string")
+    def rest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, shared in batches:
+            yield pa.array(("\n\n".join(without_runs(t.as_py(), set(s.as_py() or ()))) for t, s in zip(texts, shared, strict=True)), pa.string())
 
     marked = page.where(F.col("html").rlike(ARTICLE)).select("key", "url", F.array_join(parsed("html"), "\n\n").alias("text"))
-    others = page.where(~F.col("html").rlike(ARTICLE)).withColumn("host", F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
-    parts = others.groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts"))
-    others = (others.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("key", "url"), "parts")).select("key", "url", "host", "part", parsed("html").alias("blocks"))
-              .repartition("host", "part").sortWithinPartitions("host", "part", "key"))
-    found = marked.union(others.mapInArrow(keep_unique, "key long, url string, text string"))
+    host = F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1)
+    others = page.where(~F.col("html").rlike(ARTICLE)).select("key", "url", host.alias("host"), parsed("html").alias("blocks"))
+    others = materialize(others.withColumn("page", F.xxhash64("blocks")), "page-blocks")
+    runs = others.select("host", "page", F.explode(runs_of("blocks")).alias("run"))
+    shared = materialize(runs.groupBy("host", "run").agg(F.min("page").alias("one"), F.max("page").alias("other"))
+                         .where("one <> other").select("host", "run"), "shared-runs")
+    on_page = runs.join(shared, ["host", "run"], "left_semi").groupBy("host", "page").agg(F.collect_set("run").alias("shared"))
+    found = marked.union(others.join(on_page, ["host", "page"], "left").select("key", "url", rest("blocks", "shared").alias("text")))
     return found.select(F.col("key").alias(key), F.col("url").alias(url), "text")

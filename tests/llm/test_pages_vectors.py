@@ -67,3 +67,10 @@ def test_copies_of_a_page_keep_their_text(spark):
     urls = ["http://h.example/a", "http://h.example/a", "http://h.example/a?utm_source=x"]
     df = spark.createDataFrame([(i, url, f"<p>{story}</p>") for i, url in enumerate(urls)], "page_id long, url string, html string")
     assert [r.text for r in page_text.extract(df, "page_id", "url", "html").collect()] == [story] * 3
+
+
+def test_notice_on_two_of_many_pages_goes(spark):
+    notice = "<div>Notice {} is shown on two pages of this large host only.</div>"
+    rows = [(i, f"http://h.example/{i}", f"<p>Page {i}</p>" + (notice.format(i % 10) if i < 20 else "")) for i in range(1200)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Page {i}" for i in range(1200)}
