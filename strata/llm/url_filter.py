@@ -4,6 +4,7 @@ The paths of each host form a tree by segments. Segments that vary (numbers, or
 values below one parent) become wildcards, so that each path gets a template. Addresses that a rule judges
 are the labelled examples. Branches of one parent with about the same share of allowed examples are merged, and a
 template is blocked if its share, smoothed by what is known of the same template on all hosts, is below one half.
+Where no host has an example of a template, the nearest branch above it that has some stands in.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.materialize import materialize
 
-#: Segments that are told apart; what lies deeper doesn't count.
-DEPTH = 3
 #: A parent's segments vary if it has at least this many, and one for every three addresses.
 MANY = 20
 #: Weight of the wider knowledge, in examples.
@@ -43,20 +42,36 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def _joined(segments: Column) -> Column:
+    return F.array_join(F.transform(segments, lambda s: F.concat(F.lit("/"), s)), "")
+
+
 def _templates(paths: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template`` to rows with host, path and n."""
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    known = paths.withColumn("_s", segments).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    for level in range(DEPTH):
-        segment = F.regexp_replace(F.try_element_at("_s", F.lit(level + 1)), "[0-9]+", "*")
-        known = known.withColumn("_at", segment)
-        children = known.where("_at is not null").groupBy("host", "template").agg(F.approx_count_distinct("_at").alias("_kinds"), F.sum("n").alias("_all"))
+    """Add ``parent`` and ``template`` to rows with host, path and n.
+
+    Goes down the trees level by level. Below a branch of fewer than ``MANY`` paths no segments vary, so these paths are finished at once.
+    """
+    segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "*"), "/"), lambda s: s != "")
+    going = materialize(paths.withColumn("_left", segments).withColumn("template", F.lit("")).withColumn("parent", F.lit("")), "path-levels")
+    finished = going.where(F.size("_left") == 0)
+    while not (going := going.where(F.size("_left") > 0)).isEmpty():
+        children = going.groupBy("host", "template").agg(F.count("*").alias("_paths"), F.approx_count_distinct(F.get("_left", F.lit(0))).alias("_kinds"), F.sum("n").alias("_all"))
         varies = (F.col("_kinds") >= MANY) & (F.col("_kinds") * 3 >= F.col("_all"))
-        known = (known.join(children, ["host", "template"], "left")
-                 .withColumn("parent", F.when(F.col("_at").isNotNull(), F.col("template")).otherwise(F.col("parent")))
-                 .withColumn("template", F.concat("template", F.when(F.col("_at").isNull(), "").when(varies, "/*").otherwise(F.concat(F.lit("/"), "_at"))))
-                 .drop("_kinds", "_all"))
-    return known.drop("_s", "_at")
+        taken = F.when(F.col("_paths") < MANY, F.size("_left")).otherwise(1)
+        children = materialize(children, "path-branches")  # so that the join can split a branch with very many paths
+        going = (going.join(children, ["host", "template"]).withColumn("_taken", taken)
+                 .withColumn("parent", F.concat("template", _joined(F.slice("_left", F.lit(1), F.col("_taken") - 1))))
+                 .withColumn("template", F.concat("template", F.when((F.col("_paths") >= MANY) & varies, "/*").otherwise(_joined(F.slice("_left", F.lit(1), F.col("_taken"))))))
+                 .withColumn("_left", F.slice("_left", F.col("_taken") + 1, F.size("_left"))))
+        going = materialize(going.select(finished.columns), "path-levels")
+        finished = finished.union(going.where(F.size("_left") == 0))
+    return finished.drop("_left")
+
+
+def _branches_above(template: Column) -> Column:
+    """The branches that lead to a template, without the host's root and the template itself."""
+    segments = F.split(template, "/")  # the first is empty
+    return F.transform(F.filter(F.sequence(F.lit(1), F.size(segments)), lambda n: (n > 1) & (n < F.size(segments))), lambda n: F.array_join(F.slice(segments, F.lit(1), n), "/"))
 
 
 def _share(allowed: str, judged: str, prior: Column) -> Column:
@@ -80,8 +95,15 @@ def judge(pages: DataFrame, key: str, url: str, rules: dict[str, str]) -> DataFr
         F.sum(F.when(F.col("ruled").isNotNull(), F.col("n")).otherwise(0)).alias("judged"))
     overall = F.broadcast(leaves.agg((F.coalesce(F.sum("allowed"), F.lit(0)) + 1) / (F.coalesce(F.sum("judged"), F.lit(0)) + 1)).toDF("all_share"))
     anywhere = (leaves.groupBy("template").agg(F.sum("allowed").alias("a"), F.sum("judged").alias("j")).join(overall)
-                .select("template", _share("a", "j", F.col("all_share")).alias("wide_share")))
-    leaves = leaves.join(anywhere, "template").withColumn("like", F.round(_share("allowed", "judged", F.col("wide_share")), 1))
+                .select("template", "j", _share("a", "j", F.col("all_share")).alias("wide_share")))
+    branches = (leaves.where("judged > 0").select("host", F.explode(_branches_above(F.col("template"))).alias("branch"), "allowed", "judged")
+                .groupBy("host", "branch").agg(F.sum("allowed").alias("a"), F.sum("judged").alias("j")))
+    above = (leaves.where("judged = 0").select("host", "template", F.explode(_branches_above(F.col("template"))).alias("branch")).join(branches, ["host", "branch"])
+             .groupBy("host", "template").agg(F.max_by(_share("a", "j", F.lit(0.5)), F.length("branch")).alias("above_share")))
+    wide = F.when(F.col("j") == 0, F.col("above_share"))
+    leaves = (leaves.join(anywhere, "template").join(above, ["host", "template"], "left")
+              .withColumn("wide_share", F.coalesce(wide, "wide_share")).drop("above_share", "j"))
+    leaves = leaves.withColumn("like", F.round(_share("allowed", "judged", F.col("wide_share")), 1))
     merged = leaves.groupBy("host", "parent", "like").agg(F.sum("allowed").alias("a"), F.sum("judged").alias("j"), F.avg("wide_share").alias("wide"))
     purity = (leaves.select("host", "parent", "template", "like").join(merged, ["host", "parent", "like"])
               .select("host", "parent", "template", _share("a", "j", F.col("wide")).alias("purity")))

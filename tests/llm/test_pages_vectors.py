@@ -34,6 +34,18 @@ def test_rules_and_hosts(spark):
     assert rows[0].path == "/en/1" and rows[0].verdict == "block" and rows[1].verdict == "allow"
 
 
+def test_branches_far_down_a_path_are_told_apart(spark):
+    rules = {"h.example/2024/05/12/casino/": "block", "h.example/2024/05/12/news/": "allow"}
+    urls = [f"http://h.example/2024/05/{day}/{branch}/{name}" for day in (12, 13) for branch, names in (("casino", 30), ("news", 40))
+            for name in (chr(97 + i // 26) + chr(97 + i % 26) for i in range(names))]
+    few = [f"http://few.example/a/b/c/{branch}/{name}" for branch in ("casino", "news") for name in "xyz"]
+    rules |= {f"few.example/a/b/c/{branch}/{name}": verdict for branch, verdict in (("casino", "block"), ("news", "allow")) for name in "xy"}
+    df = spark.createDataFrame(list(enumerate(urls + few)), "page_id long, url string")
+    rows = url_filter.judge(df, "page_id", "url", rules).collect()
+    assert len(rows) == len(urls + few)
+    assert all(r.verdict == ("block" if "/casino/" in r.path else "allow") for r in rows)
+
+
 def test_article_text():
     html = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav>
         <article><h1>A &amp; B</h1><p>One<b> two</b><br>three<p>Four &lt; five<div class="comments">I agree</div><aside>More</aside></article><footer>&copy; x</footer>"""
