@@ -6,11 +6,14 @@ document, page or vector, with digests where the operator's own output is long.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, contamination, embeddings, page_text, quality, repeats, sharding, simhash, token_records, url_filter
+from strata.llm import bpe, centroids, contamination, embeddings, hard_negatives, page_text, personal_data, quality, repeats, sharding, simhash, token_records, url_filter
+from strata.llm.whole_numbers import whole_numbers
 from strata.sources.tables import read_table
 
 
@@ -111,3 +114,31 @@ def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group vectors that links of cosine 0.95 or more join; the first of each group is kept."""
     found = embeddings.near_duplicates(read_table(spark, source_dir, "embeddings"), "vec_id", "embedding")
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str, count: int = 40, size: int = 64, rounds: int = 5) -> DataFrame:
+    """Deal all vectors of ``size`` components into ``count`` clusters, with how far vectors are from their centroids."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("vector")).where(F.size("vector") == size)
+    chance = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    first = vectors.orderBy(chance.asc_nulls_last(), "vector").limit(count).collect()
+    found, ends = centroids.cluster(vectors, "vec_id", "vector", np.array([r.vector for r in first], np.int64).reshape(-1, size), rounds)
+    inertia = {r.cluster: r.total for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}  # one row for each cluster
+    rows = [(c, total, sum(inertia.values()), hashlib.sha256(",".join(map(str, ends[c].tolist())).encode()).hexdigest()) for c, total in inertia.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Some labels are changed first, so that not all similar vectors share theirs."""
+    changed = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, source_dir, "embeddings").select("vec_id", changed.alias("label"), whole_numbers(F.col("embedding")).alias("vector"))
+    return hard_negatives.hard_negatives(rows, "vec_id", "label", "vector", F.col("vec_id") % 100 == 0)
+
+
+def personal_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find personal data in every document: spans of fixed patterns, counted and as a checksum, and all spans."""
+    found = personal_data.personal_data(read_table(spark, source_dir, "documents"), "doc_id", "text")
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in personal_data.PATTERNED],
+                        F.sha2(listed(of_kind(*personal_data.PATTERNED)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
