@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.rules import norm, prefer_source
@@ -22,6 +22,8 @@ DIM_PRODUCT_COLUMNS = ["product_key", "product_id", "product_number", "product_n
                        "category", "subcategory", "maintenance", "cost", "product_line", "start_date"]
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
                 "due_date", "sales_amount", "quantity", "price"]
+#: The order in which customers are numbered.
+CUSTOMER_ORDER = DIM_CUSTOMER_COLUMNS[1:]
 
 
 #: What the columns of the published tables mean.
@@ -57,18 +59,18 @@ COLUMN_COMMENTS = {
 }
 
 
-def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers with ERP birth date, gender and country, numbered by id.
+def customer_rows(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with ERP birth date, gender and country, without surrogate keys.
 
     Inputs are the cleansed customer, ERP demographic and ERP location
     tables. Each customer row is joined to every matching ERP row, so a
-    repeated ERP id gives the customer several rows (and keys).
+    repeated ERP id gives the customer several rows.
     """
     e = erp_customers.select(F.col("cid").alias("_e_cid"), "bdate", F.col("gen").alias("_e_gen"))
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
     joined = lookup_join(customers, e, "cst_key", "_e_cid")
     joined = lookup_join(joined, loc, "cst_key", "_l_cid")
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -79,18 +81,21 @@ def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: Dat
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    keyed = number_rows(rows, rows.columns, "customer_key")
+
+
+def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of ``customer_rows`` numbered by customer id."""
+    keyed = number_rows(customer_rows(customers, erp_customers, locations), CUSTOMER_ORDER, "customer_key")
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their category, numbered by start date
-    and product number. A product number filed under two category prefixes
-    has two current rows."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category, without surrogate keys. A
+    product number filed under two category prefixes has two current rows."""
     current = products.where(F.col("prd_end_dt").isNull())
     cats = categories.select(F.col("id").alias("_k_id"), "cat", "subcat", "maintenance")
     joined = lookup_join(current, cats, "cat_id", "_k_id")
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -102,9 +107,16 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    order = ["start_date", norm("product_number").asc_nulls_first(),
-             *[c for c in rows.columns if c != "start_date"]]
-    keyed = number_rows(rows, order, "product_key")
+
+
+def product_order() -> list[Column | str]:
+    """The order in which products are numbered."""
+    return ["start_date", norm("product_number").asc_nulls_first(), *[c for c in DIM_PRODUCT_COLUMNS[1:] if c != "start_date"]]
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of ``product_rows`` numbered by start date and product number."""
+    keyed = number_rows(product_rows(products, categories), product_order(), "product_key")
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, estimates, gold, history, jobs, merges, models, reports, silver
+from strata.plans import checks, deliveries, estimates, gold, history, jobs, merges, models, reports, silver
 from strata.session import DEFAULT_AS_OF, scratch_dir
 from strata.sources.tables import read_raw
 
@@ -295,6 +295,29 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.publish_gold(spark, store, run_id)
 
 
+# -------------------------------------------------------------- deliveries
+
+def _stored_warehouse(spark: SparkSession, source_dir: str):
+    """A new store holding the raw tables, their cleansed form and the star schema."""
+    from strata.sources.tables import read_raw_tables
+    store, run_id = _new_store(spark, "warehouse"), jobs.run_id_for(AS_OF, "start")
+    jobs.seed_raw(store, read_raw_tables(spark, source_dir), run_id)
+    jobs.load_silver(spark, store, run_id, AS_OF)
+    jobs.publish_gold(spark, store, run_id)
+    return store
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the warehouse, apply the deliveries in ``delivery_lines`` one after another, and return the stored fact.
+
+    Each delivery rewrites only the orders that it touches, and dimension rows keep their surrogate keys."""
+    from strata.sources.tables import read_table
+    store = _stored_warehouse(spark, source_dir)
+    for _, lines in deliveries.split_deliveries(read_table(spark, source_dir, "delivery_lines")):
+        deliveries.apply_delivery(spark, store, lines, AS_OF)
+    return store.read("gold", "fct_sales")
+
+
 # ------------------------------------------------------------------ merges
 
 def check_duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:

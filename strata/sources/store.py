@@ -8,9 +8,14 @@ never an empty or partial table, and a failed or interrupted write leaves
 nothing visible. Version folders are never overwritten: a retry writes a
 new one. Readers resolve a table through the log, newest commit first.
 
+A version can also be the one before it with some rows replaced. Then only the
+new rows are written, with the keys of the rows that they replace, and a reader puts
+both together. So a small delivery costs little, however large the table is.
+
 Layout under ``root``::
 
-    <layer>/<table>/v-<run>-<attempt>/   Parquet files of one version
+    <layer>/<table>/v-<run>-<attempt>/   Parquet files of one version, or
+    <layer>/<table>/v-<run>-<attempt>/rows, gone   rows of a change, and keys whose earlier rows it removes
     _commits/                           commit log (Parquet, append only)
     _runs/                              run log (Parquet, append only)
 """
@@ -22,19 +27,25 @@ import re
 import threading
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from strata.operators.joins import rows_among
+
+#: A table with this many changes is written as a whole the next time, so that reading it stays quick.
+MOST_CHANGES = 8
+
 COMMIT_SCHEMA = StructType([
     StructField("layer", StringType()), StructField("table_name", StringType()),
     StructField("path", StringType()), StructField("rows", LongType()),
     StructField("run_id", StringType()), StructField("committed_at", TimestampType()),
     StructField("sequence", LongType()),
+    StructField("changes", ArrayType(StructType([StructField("rows", StringType()), StructField("gone", StringType())]))),
 ])
 
 RUN_LOG_SCHEMA = StructType([
@@ -77,10 +88,16 @@ def error_details(error: BaseException) -> tuple[str, str | None, str | None]:
 
 @dataclass(frozen=True)
 class StagedTable:
+    """A version of a table: the rows in ``path`` with ``changes`` applied in turn.
+
+    A change is a folder of new rows and, if it removes any, one of keys whose earlier rows no longer count.
+    """
+
     layer: str
     table_name: str
     path: str
     rows: int
+    changes: tuple[tuple[str, str | None], ...] = ()
 
 
 class TableStore:
@@ -102,10 +119,13 @@ class TableStore:
         self._pending_log: list[tuple] = []
 
     # -------------------------------------------------------------- writing
+    def _new_folder(self, layer: str, table_name: str, run_id: str) -> str:
+        return f"{self.root}/{layer}/{table_name}/v-{run_id}-{uuid.uuid4().hex[:8]}"
+
     def stage(self, df: DataFrame, layer: str, table_name: str, run_id: str,
-              partition_by: list[str] | None = None) -> StagedTable:
+              partition_by: list[str] | None = None, path: str | None = None) -> StagedTable:
         """Write ``df`` as a new, not yet visible version; count rows while writing."""
-        path = f"{self.root}/{layer}/{table_name}/v-{run_id}-{uuid.uuid4().hex[:8]}"
+        path = path or self._new_folder(layer, table_name, run_id)
         obs = Observation(f"rows_{layer}_{table_name}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
@@ -113,13 +133,34 @@ class TableStore:
         writer.parquet(path)
         return StagedTable(layer, table_name, path, int(obs.get["rows"]))
 
+    def stage_change(self, rows: DataFrame, layer: str, table_name: str, run_id: str,
+                     gone: DataFrame | None = None) -> StagedTable:
+        """A new version of a stored table, not yet visible: without the rows that ``gone`` names, and with ``rows``.
+
+        ``gone`` holds values of some of the table's columns; rows that agree with one in all of them go (null equals
+        null). Only ``rows`` and ``gone`` are written, except after ``MOST_CHANGES`` changes.
+        """
+        before = self.current()[(layer, table_name)]
+        folder = self._new_folder(layer, table_name, run_id)
+        columns = self.open(before).columns
+        if len(before.changes) >= MOST_CHANGES:
+            kept = rows_among(self.open(before), gone, "left_anti") if gone is not None else self.open(before)
+            return self.stage(kept.unionByName(rows.select(*columns)), layer, table_name, run_id)
+        removed = 0
+        if gone is not None:
+            gone.distinct().write.mode("errorifexists").parquet(f"{folder}/gone")
+            removed = rows_among(self.open(before), self.spark.read.parquet(f"{folder}/gone")).count()
+        added = self.stage(rows.select(*columns), layer, table_name, run_id, path=f"{folder}/rows")
+        change = (added.path, f"{folder}/gone" if removed else None)
+        return replace(before, rows=before.rows - removed + added.rows, changes=(*before.changes, change))
+
     def commit(self, staged: list[StagedTable], run_id: str) -> None:
         """Make the staged versions current, all in one append to the log."""
         with self._lock:
             state = self._load()
             now = dt.datetime.now(dt.timezone.utc)
             seq = time.time_ns()
-            rows = [(s.layer, s.table_name, s.path, s.rows, run_id, now, seq) for s in staged]
+            rows = [(s.layer, s.table_name, s.path, s.rows, run_id, now, seq, list(s.changes)) for s in staged]
             (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_commits"))
             for s in staged:
@@ -148,10 +189,11 @@ class TableStore:
         with self._lock:
             if self._state is None:
                 latest = self.commits().groupBy("layer", "table_name").agg(
-                    F.max(F.struct("sequence", "path", "rows", "run_id")).alias("c"))
+                    F.max(F.struct("sequence", "path", "rows", "run_id", "changes")).alias("c"))
                 self._state = {
                     (r["layer"], r["table_name"]): (
-                        StagedTable(r["layer"], r["table_name"], r["c"]["path"], r["c"]["rows"]),
+                        StagedTable(r["layer"], r["table_name"], r["c"]["path"], r["c"]["rows"],
+                                    tuple(tuple(change) for change in r["c"]["changes"] or ())),
                         r["c"]["run_id"], r["c"]["sequence"])
                     for r in latest.collect()}  # one row per table
             return self._state
@@ -173,14 +215,20 @@ class TableStore:
         """Whether ``run_id`` ever committed a table, current or not."""
         return bool(self.commits().where(F.col("run_id") == run_id).limit(1).count())
 
-    def path(self, layer: str, table_name: str) -> str:
+    def open(self, table: StagedTable) -> DataFrame:
+        """The rows of one version, committed or not."""
+        df = self.spark.read.parquet(table.path)
+        for rows, gone in table.changes:
+            if gone:
+                df = rows_among(df, self.spark.read.parquet(gone), "left_anti")
+            df = df.unionByName(self.spark.read.parquet(rows))
+        return df
+
+    def read(self, layer: str, table_name: str) -> DataFrame:
         table = self.current().get((layer, table_name))
         if table is None:
             raise KeyError(f"no committed table {layer}.{table_name} under {self.root}")
-        return table.path
-
-    def read(self, layer: str, table_name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table_name))
+        return self.open(table)
 
     def publish_views(self, layer: str, prefix: str = "") -> list[str]:
         """Register every current table of ``layer`` as a temporary view
@@ -188,7 +236,7 @@ class TableStore:
         names = []
         for (lay, name), table in sorted(self.current().items()):
             if lay == layer:
-                self.spark.read.parquet(table.path).createOrReplaceTempView(f"{prefix}{name}")
+                self.open(table).createOrReplaceTempView(f"{prefix}{name}")
                 names.append(f"{prefix}{name}")
         return names
 
@@ -220,3 +268,35 @@ class TableStore:
         self.flush_log()
         log = self._read_log("_runs", RUN_LOG_SCHEMA)
         return log if run_id is None else log.where(F.col("run_id") == run_id)
+
+
+class Changes:
+    """Changes of several stored tables that become visible together.
+
+    Each table can be read as it will be, before ``commit``; other readers see the old tables until then.
+    """
+
+    def __init__(self, store: TableStore, run_id: str):
+        self.store, self.run_id = store, run_id
+        self._staged: dict[tuple[str, str], StagedTable] = {}
+
+    def now(self, layer: str, table_name: str) -> DataFrame:
+        """The table with its change, if it has one already."""
+        staged = self._staged.get((layer, table_name))
+        return self.store.open(staged) if staged else self.store.read(layer, table_name)
+
+    def change(self, layer: str, table_name: str, rows: DataFrame, gone: DataFrame | None = None) -> None:
+        """Add ``rows`` and remove earlier ones (see ``TableStore.stage_change``); once for each table. A table that isn't stored yet begins with ``rows``."""
+        stored = (layer, table_name) in self.store.current()
+        self._staged[layer, table_name] = (self.store.stage_change(rows, layer, table_name, self.run_id, gone) if stored
+                                           else self.store.stage(rows, layer, table_name, self.run_id))
+
+    def replace(self, layer: str, table_name: str, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._staged[layer, table_name] = self.store.stage(rows, layer, table_name, self.run_id)
+
+    def commit(self) -> None:
+        for (layer, name), table in self._staged.items():
+            self.store.log(self.run_id, "change", layer, name, "changed", table.rows, 0.0)
+        self.store.commit(list(self._staged.values()), self.run_id)
+        self.store.flush_log()
