@@ -26,19 +26,25 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 CUSTOMER_ORDER = DIM_CUSTOMER_COLUMNS[1:]
 
 
+#: What the published tables hold.
+TABLE_COMMENTS = {
+    "dim_customers": "Customers with their demographics and country; a customer with repeated ERP rows has several rows",
+    "dim_products": "Current products with their category",
+    "fct_sales": "Order lines, linked to customers and products by surrogate keys",
+}
 #: What the columns of the published tables mean.
 COLUMN_COMMENTS = {
-    "customer_key": "Number of the customer row within this load; joins fct_sales to dim_customers",
+    "customer_key": "Surrogate key of the customer row; joins fct_sales to dim_customers",
     "customer_id": "Customer id in the CRM system",
     "customer_number": "Customer code that the CRM and ERP systems share",
     "first_name": "Given name, trimmed",
     "last_name": "Family name, trimmed",
     "country": "Country of residence by its full name; n/a if unknown",
-    "marital_status": "Married, Single or n/a",
-    "gender": "Female, Male or n/a; the CRM value where it is known, else that of the ERP system",
+    "marital_status": "Married, Single, or N/A if unknown",
+    "gender": "Female, Male, or N/A if unknown; the CRM value where it is known, else that of the ERP system",
     "birthdate": "Date of birth; null if unknown or after the run date",
     "create_date": "Day on which the CRM system created the customer record",
-    "product_key": "Number of the product row within this load; joins fct_sales to dim_products",
+    "product_key": "Surrogate key of the product row; joins fct_sales to dim_products",
     "product_id": "Id of the product version in the CRM system",
     "product_number": "Product code, without its category prefix",
     "product_name": "Name of the product",
@@ -47,7 +53,7 @@ COLUMN_COMMENTS = {
     "subcategory": "Division of the category",
     "maintenance": "Whether the product needs maintenance (Yes or No)",
     "cost": "Cost of one unit in whole currency units; 0 if unknown",
-    "product_line": "Product line by its full name; n/a if unknown",
+    "product_line": "Product line by its full name; N/A if unknown",
     "start_date": "First day on which this version of the product was valid",
     "order_number": "Sales order; one order may have several lines",
     "order_date": "Day of the order; null if the source date is invalid",
@@ -152,3 +158,14 @@ def fct_sales_enriched(sales: DataFrame, customers_dim: DataFrame, products_dim:
 def fct_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
     """Every cleansed order line with its customer and current product keys."""
     return fct_sales_enriched(sales, customers_dim, products_dim).select(*FACT_COLUMNS)
+
+
+def data_catalog(tables: dict[str, DataFrame]) -> DataFrame:
+    """What each column of the published tables holds, its type, and in how many rows it is filled (one aggregate for each table)."""
+    found = None
+    for name, df in tables.items():
+        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(at).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                  F.lit(COLUMN_COMMENTS[f.name]).alias("description"), F.count(f.name).alias("filled_rows")) for at, f in enumerate(df.schema, 1)])
+        described = df.agg(rows.alias("columns")).select(F.inline("columns"))
+        found = found.unionByName(described) if found else described
+    return found

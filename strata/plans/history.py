@@ -1,22 +1,24 @@
-"""Version history: order lines matched to the product version valid on
+"""Version history: order lines matched to the customer and product versions valid on
 their order date, the margins that follow from it, customer versions with
 validity ranges, and product categories that map to nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import rules as R
 from strata.functions.rules import norm
-from strata.operators.ordering import with_next_row
+from strata.operators.ordering import running_max_before, with_next_row
+from strata.plans.silver import CUSTOMER_VERSION_ORDER, decode_customers
 from strata.session import DEFAULT_AS_OF
 
 
-def sales_fact_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Cleansed order lines joined to the product versions valid on the order date.
+def sales_fact_point_in_time(sales: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleansed order lines joined to the product versions valid on the order date; with the columns ``keep`` of the lines.
 
     A version is valid from its start date to its end date (inclusive; a
     null end is open). The equi-join runs on the normalised product number
@@ -25,7 +27,7 @@ def sales_fact_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame
     """
     p = products.select(norm("prd_key").alias("_pk"), "prd_id", "cat_id", "prd_start_dt",
                         "prd_end_dt", "prd_cost")
-    s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
+    s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", *keep,
                      norm("sls_prd_key").alias("_sk"))
     cond = ((s["_sk"] == p["_pk"]) & (p["prd_start_dt"] <= s["sls_order_dt"]) &
             (p["prd_end_dt"].isNull() | (p["prd_end_dt"] >= s["sls_order_dt"])))
@@ -39,10 +41,36 @@ def sales_fact_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame
         F.col("prd_start_dt").alias("version_start"),
         F.col("prd_cost").alias("version_cost"),
         F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_quantity").alias("quantity"), *keep,
     )
 
 
+def customer_point_in_time_fact(sales: DataFrame, products: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Order lines with the product version and the customer version valid on the order date.
+
+    A customer version is valid from its create date until a later version of that customer begins. Of versions that begin on
+    the same day, the one that the cleansed customer table would prefer is valid; versions without a date never are. Every line of
+    ``sales_fact_point_in_time`` stays once. Its customer columns are null when no version is valid or when its customer or date is missing.
+
+    Versions and lines are sorted together by customer and date, and each line takes the greatest version before it. So a customer with
+    very many lines or versions is spread over many tasks.
+    """
+    lines = sales_fact_point_in_time(sales, products, ["sls_cust_id"]).withColumnRenamed("sls_cust_id", "customer_id")
+    dated = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    versions = raw_customers.where("cst_id is not null and cst_create_date is not null").select(
+        F.col("cst_id").alias("_id"), F.col("cst_create_date").alias("_day"), F.struct(*CUSTOMER_VERSION_ORDER).alias("_version"))
+    matchable = lines.where(dated).select(F.col("customer_id").alias("_id"), F.col("order_date").alias("_day"), F.struct(*lines.columns).alias("_line"))
+    together = versions.unionByName(matchable, allowMissingColumns=True)
+    matched = running_max_before(together, F.col("_id"), ["_day", F.col("_line").isNotNull()], "_version", "_valid").where("_line is not null")
+    every = matched.select("_line.*", F.col("_valid").alias("_version")).unionByName(lines.where(~dated), allowMissingColumns=True)
+    customer = decode_customers(every.select("*", F.col("customer_id").alias("cst_id"), "_version.*"), keep=lines.columns)
+    known = lambda c: F.when(F.col("cst_create_date").isNotNull(), F.col(c))
+    return customer.select(
+        "order_number", "order_date", "customer_id", F.col("cst_create_date").alias("customer_version_start"), known("cst_key").alias("customer_number"),
+        known("cst_firstname").alias("first_name"), known("cst_lastname").alias("last_name"), known("cst_marital_status").alias("marital_status"),
+        known("cst_gndr").alias("gender"), "product_number", "product_id", "category_id", "version_start", "version_cost", "sales_amount", "quantity")
+
+
 def gross_margin_by_category_year(point_in_time: DataFrame) -> DataFrame:
     """Revenue, cost at the valid version's cost, and margin by category and year."""
     line_cost = F.col("quantity").cast("long") * F.col("version_cost").cast("long")

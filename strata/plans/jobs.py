@@ -26,7 +26,7 @@ from strata.plans import gold
 from strata.plans.silver import SILVER_BUILDERS
 from strata.schemas import RAW_TABLES
 from strata.session import DEFAULT_AS_OF
-from strata.sources.catalog import register_tables
+from strata.sources.catalog import create_layers, register_tables
 from strata.sources.feeds import feed_path, feed_table, list_files, parse_lines, read_feed_files, typed_rows
 from strata.sources.store import StagedTable, TableStore
 
@@ -179,21 +179,43 @@ def seed_raw(store: TableStore, raw_tables: dict[str, DataFrame], run_id: str) -
         store.write(df, RAW, name, run_id)
 
 
-def create_empty_tables(spark: SparkSession, store: TableStore, layer: str, run_id: str = "create",
-                        as_of: dt.date = DEFAULT_AS_OF) -> list[str]:
-    """Commit an empty table with the declared schema for every raw table
-    (``layer`` raw) or every cleansed table (``layer`` cleansed), replacing
-    what is current. Cleansed schemas are those the builders produce."""
+def _stage_empty_tables(spark: SparkSession, store: TableStore, layer: str, run_id: str, as_of: dt.date) -> list[StagedTable]:
     from strata.schemas import RAW_SCHEMAS
     staged = []
     for table, schema in RAW_SCHEMAS.items():
         empty = spark.createDataFrame([], schema)
         df = empty if layer == RAW else SILVER_BUILDERS[table](empty, as_of)
         staged.append(store.stage(df, layer, table, run_id))
+    return staged
+
+
+def create_empty_tables(spark: SparkSession, store: TableStore, layer: str, run_id: str = "create",
+                        as_of: dt.date = DEFAULT_AS_OF) -> list[str]:
+    """Commit an empty table with the declared schema for every raw table
+    (``layer`` raw) or every cleansed table (``layer`` cleansed), replacing
+    what is current. Cleansed schemas are those the builders produce."""
+    staged = _stage_empty_tables(spark, store, layer, run_id, as_of)
     store.commit(staged, run_id)
     return [s.table_name for s in staged]
 
 
+def create_layers_afresh(spark: SparkSession, store: TableStore, run_id: str = "create", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Drop the raw, cleansed and gold layers with all their tables, and create them again.
+
+    The raw and the cleansed layer get their six empty tables each; gold has none until it is published. A new store, without any layer,
+    is set up in the same way. Returns ``layer, table_name, table_columns, removed_rows`` for each new table, with the number of
+    rows of the dropped table of that name.
+    """
+    before = store.current()
+    staged = [t for layer in (RAW, CLEANSED) for t in _stage_empty_tables(spark, store, layer, run_id, as_of)]
+    create_layers(spark, (RAW, CLEANSED, GOLD), reset=True)
+    store.reset([RAW, CLEANSED, GOLD], staged, run_id)
+    register_tables(spark, store, [RAW, CLEANSED])
+    columns = lambda t: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in store.open(t).schema)
+    rows = [(t.layer, t.table_name, columns(t), before[t.layer, t.table_name].rows if (t.layer, t.table_name) in before else 0) for t in staged]
+    return spark.createDataFrame(rows, "layer string, table_name string, table_columns string, removed_rows bigint")
+
+
 # -------------------------------------------------------------- cleansed
 
 def load_silver(spark: SparkSession, store: TableStore, run_id: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -282,7 +304,7 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str,
         store.flush_log()
         rows = [(s.table_name, s.rows) for s in staged]
     if register:
-        register_tables(spark, store, [GOLD], gold.COLUMN_COMMENTS)
+        register_tables(spark, store, [GOLD], gold.COLUMN_COMMENTS, gold.TABLE_COMMENTS)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -321,3 +321,27 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     return (counted.where(F.col("_orders") >= min_orders)
             .select("product_key_a", "product_key_b", F.col("_orders").cast("long").alias("orders_together"),
                     (F.col("_orders") / F.lit(max(total, 1))).cast("double").alias("support")))
+
+
+def sales_reconciliation(raw_sales: DataFrame, sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines and sales from the source to the fact, step by step: raw, amount_repair, customer_repeats, product_repeats and fact.
+
+    A line that matches several customer or product rows stands in the fact several times. Those copies are not made here: only keys with
+    more than one row are joined, with their number of rows. So the first four steps add up to the last, which is counted from ``fact``
+    itself, unless the fact doesn't follow from the other tables.
+    """
+    repeats = lambda dim, key, name: dim.groupBy(key.alias(f"_{name}")).agg(F.count("*").alias(name)).where((F.col(name) > 1) & F.col(f"_{name}").isNotNull())
+    lines = sales.select("sls_sales", F.col("sls_cust_id").alias("_customers"), norm("sls_prd_key").alias("_products"))
+    lines = (lines.join(repeats(customers_dim, F.col("customer_id"), "customers"), "_customers", "left")
+             .join(repeats(products_dim, norm("product_number"), "products"), "_products", "left"))
+    customers, products, amount = F.coalesce("customers", F.lit(1)), F.coalesce("products", F.lit(1)), F.coalesce("sls_sales", F.lit(0)).cast("long")
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name)
+    counted = lines.agg(total(amount, "cleansed"), total(customers - 1, "customer_lines"), total((customers - 1) * amount, "customer_sales"),
+                        total(customers * (products - 1), "product_lines"), total(customers * (products - 1) * amount, "product_sales"))
+    ends = [df.agg(F.count("*").alias(f"{name}_lines"), total(F.col(column).cast("long"), f"{name}_sales")) for df, column, name in ((raw_sales, "sls_sales", "raw"), (fact, "sales_amount", "fact"))]
+    step = lambda name, count, sales_: F.struct(F.lit(name).alias("step"), count.alias("line_count"), sales_.alias("sales_amount"))
+    c = F.col
+    steps = F.array(step("raw", c("raw_lines"), c("raw_sales")), step("amount_repair", F.lit(0).cast("long"), c("cleansed") - c("raw_sales")),
+                    step("customer_repeats", c("customer_lines"), c("customer_sales")), step("product_repeats", c("product_lines"), c("product_sales")),
+                    step("fact", c("fact_lines"), c("fact_sales")))
+    return counted.crossJoin(ends[0]).crossJoin(ends[1]).select(F.inline(steps))  # one row each

@@ -9,8 +9,9 @@ single projection that stays in the scan's stage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import rules as R
@@ -40,9 +41,10 @@ def silver_crm_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
     return decode_customers(newest_customer_versions(raw), as_of)
 
 
-def decode_customers(latest: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Trim names and decode codes of already de-duplicated raw customer rows."""
+def decode_customers(latest: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim names and decode codes of already de-duplicated raw customer rows; further columns to ``keep`` come first."""
     return latest.select(
+        *keep,
         "cst_id", "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),
         F.trim("cst_lastname").alias("cst_lastname"),
@@ -76,12 +78,14 @@ def silver_crm_products(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
 
 
 def silver_crm_sales(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Parse integer dates; repair amounts and prices from the raw values.
+    """Parse integer dates; repair amounts and prices from the raw values."""
+    return raw.select(*cleansed_sales_columns(as_of))
 
-    Both repairs read the raw columns, so they are computed in one select.
-    """
+
+def cleansed_sales_columns(as_of: dt.date) -> list[Column]:
+    """The cleansed columns of raw order lines. Repairs read the raw columns, so all are computed in one select."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
-    return raw.select(
+    return [F.col(c) if isinstance(c, str) else c for c in (
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         R.parse_int_date("sls_order_dt").alias("sls_order_dt"),
         R.parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
@@ -90,7 +94,7 @@ def silver_crm_sales(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
         F.col(q).alias("sls_quantity"),
         R.repair_price(s, q, p).alias("sls_price"),
         R.audit_stamp(as_of).alias(AUDIT),
-    )
+    )]
 
 
 def silver_erp_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -57,6 +57,8 @@ USES: dict[str, tuple[str, ...]] = {
     "unmatched_erp_customers": ("silver_crm_customers", "silver_erp_customers", "silver_erp_locations"),
     "late_entered_orders": ("silver_crm_sales",),
     "sales_fact_point_in_time": ("silver_crm_sales", "silver_crm_products"),
+    "customer_point_in_time_fact": ("silver_crm_sales", "silver_crm_products"),
+    "sales_reconciliation": ("silver_crm_sales", "dim_customers", "dim_products", "fct_sales"),
     "gross_margin_by_category_year": ("sales_fact_point_in_time",),
     "quarantine_bad_feed_rows": ("feed_line_checks",),
     "load_bronze": ("feed_line_checks",),

@@ -249,6 +249,16 @@ def sales_fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
                                             silver_crm_products(spark, source_dir))
 
 
+def customer_point_in_time_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_point_in_time_fact(silver_crm_sales(spark, source_dir), silver_crm_products(spark, source_dir),
+                                               read_raw(spark, source_dir, "crm_cust_info"))
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    sales, customers, products = silver_crm_sales(spark, source_dir), dim_customers(spark, source_dir), dim_products(spark, source_dir)
+    return reports.sales_reconciliation(read_raw(spark, source_dir, "crm_sales_details"), sales, customers, products, gold.fct_sales(sales, customers, products))
+
+
 def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.gross_margin_by_category_year(sales_fact_point_in_time(spark, source_dir))
 
@@ -295,6 +305,24 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.publish_gold(spark, store, run_id)
 
 
+def create_warehouse_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw tables of ``source_dir`` and their cleansed form, then set all layers up afresh."""
+    from strata.sources.tables import read_raw_tables
+    store, run_id = _new_store(spark, "warehouse"), jobs.run_id_for(AS_OF, "start")
+    jobs.seed_raw(store, read_raw_tables(spark, source_dir), run_id)
+    jobs.load_silver(spark, store, run_id, AS_OF)
+    return jobs.create_layers_afresh(spark, store, "create", AS_OF)
+
+
+def gold_data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star schema of ``source_dir`` into a new table store and describe its columns."""
+    from strata.sources.tables import read_raw_tables
+    store, run_id = _new_store(spark, "warehouse"), jobs.run_id_for(AS_OF, "gold")
+    jobs.load_silver(spark, store, run_id, AS_OF, raw_tables=read_raw_tables(spark, source_dir))
+    jobs.publish_gold(spark, store, run_id)
+    return gold.data_catalog({name: store.read(jobs.GOLD, name) for name in jobs.GOLD_TABLES})
+
+
 # -------------------------------------------------------------- deliveries
 
 def _stored_warehouse(spark: SparkSession, source_dir: str):

@@ -36,6 +36,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, Stru
                                TimestampType)
 
 from strata.operators.joins import rows_among
+from strata.operators.materialize import remove_folder
 
 #: A table with this many changes is written as a whole the next time, so that reading it stays quick.
 MOST_CHANGES = 8
@@ -117,6 +118,7 @@ class TableStore:
         self._lock = threading.RLock()
         self._state: dict[tuple[str, str], tuple[StagedTable, str, int]] | None = {} if new else None
         self._pending_log: list[tuple] = []
+        self._made: list[tuple[str, str]] = []  # (layer, folder) of every version that this store has written
 
     # -------------------------------------------------------------- writing
     def _new_folder(self, layer: str, table_name: str, run_id: str) -> str:
@@ -126,6 +128,7 @@ class TableStore:
               partition_by: list[str] | None = None, path: str | None = None) -> StagedTable:
         """Write ``df`` as a new, not yet visible version; count rows while writing."""
         path = path or self._new_folder(layer, table_name, run_id)
+        self._made.append((layer, path))
         obs = Observation(f"rows_{layer}_{table_name}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
@@ -172,6 +175,20 @@ class TableStore:
         self.commit([staged], run_id)
         return staged
 
+    def reset(self, layers: list[str], tables: list[StagedTable], run_id: str) -> None:
+        """Drop all tables of ``layers`` and make ``tables`` current, in one commit.
+
+        Files of dropped versions are removed if this store has written them. Those of earlier runs stay where they are, but no reader finds them.
+        """
+        made, new = self._made, {(t.layer, t.table_name) for t in tables}
+        dropped = [StagedTable(layer, name, "", 0) for layer, name in self.current() if layer in layers and (layer, name) not in new]
+        self.commit([*tables, *dropped], run_id)
+        used = {t.path for t in tables}
+        for layer, path in made:
+            if layer in layers and path not in used:
+                remove_folder(self.spark, path)
+        self._made = [(layer, path) for layer, path in made if layer not in layers or path in used]
+
     # -------------------------------------------------------------- reading
     def _read_log(self, folder: str, schema: StructType) -> DataFrame:
         """An append-only log folder; empty when nothing was written yet."""
@@ -205,7 +222,7 @@ class TableStore:
 
     def current(self) -> dict[tuple[str, str], StagedTable]:
         """Current version of every committed table."""
-        return {k: v[0] for k, v in self._load().items()}
+        return {k: v[0] for k, v in self._load().items() if v[0].path}  # dropped tables have none
 
     def committed_in_run(self, run_id: str, since: int = 0) -> dict[tuple[str, str], StagedTable]:
         """Tables whose current version was committed by ``run_id``, after the log's sequence number ``since``."""

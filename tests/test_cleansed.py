@@ -15,6 +15,28 @@ def _cleansed(spark, table, rows):
     return [tuple(r) for r in found.collect()]
 
 
+def test_customers(spark):
+    """The newest version of each id stays; a dated one beats one without a date, and later columns break ties."""
+    old, new = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
+    rows = [(1, "CU1", " Ann ", "Old", "S", "F", old), (1, " CU1", "Ann", " New ", " m ", "x", new), (1, "CU9", "Ann", "Undated", "S", "F", None),
+            (2, "CU2", None, "A", None, "m", old), (2, "CU2", None, "B", "s", " f", old), (2, "CU2", None, "B", "s", " f", old),
+            (None, "CU3", "No", "Id", "S", "F", new), (4, None, None, None, None, None, None)]
+    assert sorted(_cleansed(spark, "crm_cust_info", rows)) == [
+        (1, " CU1", "Ann", "New", "Married", "N/A", new), (2, "CU2", None, "B", "Single", "Female", old), (4, None, None, None, "N/A", "N/A", None)]
+
+
+def test_products(spark):
+    """A version ends on the day before the next one of its key, whatever end the feed gives."""
+    day = lambda year, month=1, n=1: dt.date(year, month, n)
+    rows = [(1, "AB-CD-X-1", "Pen", None, "r ", day(2020), day(2019)), (2, "ab-cd-x-1 ", "Pen", 5, "S", day(2021), None), (3, "AB-CD-X-1", "Pen", -1, "?", day(2021), day(2030)),
+            (4, "AB-CE-X-1", "Pen", 2, None, day(2020), None), (5, "AB", None, 1, "M", None, None), (None, None, None, None, "t", day(2020), None)]
+    found = {r[0]: r[1:] for r in _cleansed(spark, "crm_prd_info", rows)}
+    assert found == {
+        1: ("AB_CD", "X-1", "Pen", 0, "Road", day(2020), day(2020, 12, 31)), 2: ("ab_cd", "x-1 ", "Pen", 5, "Other Sales", day(2021), day(2020, 12, 31)),
+        3: ("AB_CD", "X-1", "Pen", -1, "N/A", day(2021), None), 4: ("AB_CE", "X-1", "Pen", 2, "N/A", day(2020), None),
+        5: ("AB", "", None, 1, "Mountain", None, None), None: (None, None, None, 0, "Touring", day(2020), None)}
+
+
 def test_demographics(spark):
     rows = [("NASCU1", dt.date(1990, 5, 5), " F "), ("nasCU2", AS_OF, "MALE"), ("CU3", dt.date(2026, 1, 2), "U"), (None, None, None)]
     assert _cleansed(spark, "erp_cust_az12", rows) == [

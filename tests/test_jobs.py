@@ -234,3 +234,44 @@ def test_an_old_delivery_does_not_undo_a_later_correction(spark, tmp_dir):
         merges.apply_sales_delivery(spark, store, lines(amount))
     for layer in ("raw", "cleansed"):
         assert [r["sls_sales"] for r in store.read(layer, "crm_sales_details").collect()] == [20]
+
+
+def test_layers_are_set_up_afresh(spark, sf0001):
+    from strata import queries
+    from strata.plans import jobs
+    from strata.session import scratch_dir
+    from strata.sources.store import TableStore
+    from strata.sources.tables import read_raw_tables
+
+    store = TableStore(spark, scratch_dir(spark, "layers-test"))
+    first = jobs.create_layers_afresh(spark, store).collect()  # a new warehouse without any layer
+    assert len(first) == 12 and {r.removed_rows for r in first} == {0}
+    assert {r.table_name: r.table_columns for r in first if r.layer == "cleansed"}["erp_loc_a101"] == "cid string, cntry string, dwh_create_date timestamp"
+    raw = read_raw_tables(spark, sf0001)
+    jobs.seed_raw(store, raw, "load")
+    jobs.load_silver(spark, store, "load", queries.AS_OF)
+    jobs.publish_gold(spark, store, "load")
+    old = store.current()
+    removed = {(r.layer, r.table_name): r.removed_rows for r in jobs.create_layers_afresh(spark, store, "again").collect()}
+    assert removed == {k: t.rows for k, t in old.items() if k[0] != "gold"}
+    assert removed["raw", "crm_sales_details"] == raw["crm_sales_details"].count()
+    assert set(TableStore(spark, store.root).current()) == set(store.current()) == set(removed)
+    assert all(store.read(*k).count() == 0 for k in removed) and spark.catalog.listTables("gold") == []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old["gold", "fct_sales"].path)
+    assert not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    jobs.load_silver(spark, store, "next", queries.AS_OF, raw_tables=raw)  # the loads can fill the new tables
+    assert store.read("cleansed", "crm_cust_info").count() > 0
+
+
+def test_published_columns_are_described(spark, sf0001):
+    from strata import queries
+
+    rows = queries.gold_data_catalog(spark, sf0001).collect()
+    assert len(rows) == 30 and all(r.description.strip() for r in rows)
+    customers = queries.dim_customers(spark, sf0001)
+    expected = {c: customers.where(f"{c} is not null").count() for c in customers.columns}
+    assert {r.column_name: r.filled_rows for r in rows if r.table_name == "dim_customers"} == expected
+    assert [r.column_name for r in sorted(rows, key=lambda r: r.position) if r.table_name == "dim_customers"] == customers.columns
+    queries.publish_gold(spark, sf0001)  # again, on names that exist
+    shown = {r.col_name: r.comment for r in spark.sql("DESCRIBE gold.dim_customers").collect()}
+    assert {r.column_name: r.description for r in rows if r.table_name == "dim_customers"} == shown
