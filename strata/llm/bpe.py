@@ -36,7 +36,7 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter by which the vocabulary file writes each byte: printable
     bytes stand for themselves, the others for the letters from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,7 +46,7 @@ def _byte_letters() -> dict[str, int]:
 
 def token_bytes(spec: dict) -> dict[int, bytes]:
     """The bytes of each token of a tokenizer file, special ones included."""
-    letters = _byte_letters()
+    letters = byte_letters()
     found = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
     return found | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 

@@ -13,7 +13,9 @@ is never read.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,12 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.bpe import tokenizer_json
+from strata.llm.bpe import byte_letters, tokenizer_json
 from strata.llm.chunks import PieceEncoder, bound_batches
 from strata.session import scratch_dir
 
 _BLOCK = 64  # bytes whose checksum is taken in one go
 _MASK = 0xA282EAD8
+#: A space and Latin letters, which byte-level BPE always takes for one word.
+_WORD_OF_LETTERS = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def _after_word(crc: np.ndarray) -> np.ndarray:
@@ -119,8 +123,16 @@ def _pieces(content: str, end_id: int) -> tuple[PieceEncoder, str]:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
+    spec, merge = json.loads(content), tokenizer.model.tokenize
+    letter_of = {byte: letter for letter, byte in byte_letters().items()}
+    # Such words need no cutting, only merging, unless the text is changed first or holds tokens of its own.
+    quick = not spec.get("normalizer") and not any(t["content"].strip().isalpha() for t in spec["added_tokens"])
+
     def ids(text: str) -> bytes:
-        found = tokenizer.encode(text, add_special_tokens=False).ids
+        if quick and _WORD_OF_LETTERS.fullmatch(text):
+            found = [t.id for t in merge(text.encode().decode("latin-1").translate(letter_of))]
+        else:
+            found = tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(found)}{kind}", *found)
 
     return PieceEncoder(ids, most=1_000_000), kind
