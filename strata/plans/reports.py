@@ -323,6 +323,14 @@ def product_pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
                     (F.col("_orders") / F.lit(max(total, 1))).cast("double").alias("support")))
 
 
+def sales_by_country_category(fact: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Lines and sales by the country and category of the dimension rows that the fact's keys name. Sales are added up by key first."""
+    by_key = fact.groupBy("customer_key", "product_key").agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"))
+    named = (by_key.join(customers_dim.select("customer_key", "country"), "customer_key", "left")
+             .join(products_dim.select("product_key", "category"), "product_key", "left"))
+    return named.groupBy("country", "category").agg(F.sum("lines").alias("line_count"), F.sum("sales").alias("total_sales"))
+
+
 def sales_reconciliation(raw_sales: DataFrame, sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Lines and sales from the source to the fact, step by step: raw, amount_repair, customer_repeats, product_repeats and fact.
 

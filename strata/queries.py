@@ -13,6 +13,7 @@ builders in ``strata.plans`` with the stored tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans import checks, deliveries, estimates, gold, history, jobs, merges, models, reports, silver
 from strata.session import DEFAULT_AS_OF, scratch_dir
@@ -341,11 +342,38 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     Each delivery rewrites only the orders that it touches, and dimension rows keep their surrogate keys."""
     from strata.sources.tables import read_table
     store = _stored_warehouse(spark, source_dir)
-    for _, lines in deliveries.split_deliveries(read_table(spark, source_dir, "delivery_lines")):
-        deliveries.apply_delivery(spark, store, lines, AS_OF)
+    for name, lines in deliveries.split_deliveries(read_table(spark, source_dir, "delivery_lines")):
+        deliveries.apply_delivery(spark, store, lines, AS_OF, name=name)
     return store.read("gold", "fct_sales")
 
 
+def dimension_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the warehouse, apply the deliveries, and list what each did to the rows of both dimensions."""
+    from strata.sources.tables import read_table
+    store = _stored_warehouse(spark, source_dir)
+    for name, lines in deliveries.split_deliveries(read_table(spark, source_dir, "delivery_lines")):
+        deliveries.apply_delivery(spark, store, lines, AS_OF, name=name)
+    return deliveries.dimension_change_feed(store)
+
+
+def report_during_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by country and category as seen by reports that open before each delivery is published and read afterwards, and by one
+    that opens at the end. Each sees the tables as they stood when it opened."""
+    from strata.sources.tables import read_table
+    store = _stored_warehouse(spark, source_dir)
+    opened = []
+    for name, lines in deliveries.split_deliveries(read_table(spark, source_dir, "delivery_lines")):
+        opened.append(store.snapshot())
+        deliveries.apply_delivery(spark, store, lines, AS_OF, name=name)
+    opened.append(store.snapshot())
+    found = None
+    for number, read in enumerate(opened, 1):
+        sales = reports.sales_by_country_category(*[read(jobs.GOLD, name) for name in ("fct_sales", "dim_customers", "dim_products")])
+        report = sales.select(F.lit(number).alias("report_no"), "*")
+        found = found.unionByName(report) if found else report
+    return found
+
+
 # ------------------------------------------------------------------ merges
 
 def check_duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:

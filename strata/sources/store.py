@@ -27,6 +27,7 @@ import re
 import threading
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -247,6 +248,11 @@ class TableStore:
             raise KeyError(f"no committed table {layer}.{table_name} under {self.root}")
         return self.open(table)
 
+    def snapshot(self) -> Callable[[str, str], DataFrame]:
+        """A function like ``read`` that always gives the tables as they are now, all from one state of the log, whatever is committed later."""
+        tables = self.current()
+        return lambda layer, table_name: self.open(tables[layer, table_name])
+
     def publish_views(self, layer: str, prefix: str = "") -> list[str]:
         """Register every current table of ``layer`` as a temporary view
         named ``<prefix><table>``, for SQL users of this session."""
@@ -293,8 +299,8 @@ class Changes:
     Each table can be read as it will be, before ``commit``; other readers see the old tables until then.
     """
 
-    def __init__(self, store: TableStore, run_id: str):
-        self.store, self.run_id = store, run_id
+    def __init__(self, store: TableStore, run_id: str, name: str | None = None):
+        self.store, self.run_id, self.name = store, run_id, name or run_id
         self._staged: dict[tuple[str, str], StagedTable] = {}
 
     def now(self, layer: str, table_name: str) -> DataFrame:

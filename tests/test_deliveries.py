@@ -61,14 +61,16 @@ def _merged(raw: dict, lines) -> dict:
 
 def test_deliveries_against_rebuilt_tables(spark, sf0001):
     store = queries._stored_warehouse(spark, sf0001)
+    opened = store.snapshot()
+    first = {d: _rows(opened("gold", d)) for d in ("dim_customers", "dim_products")}
+    sales, feed = opened("gold", "fct_sales").count(), Counter()
     raw, highest = read_raw_tables(spark, sf0001), {}
     parts = deliveries.split_deliveries(read_table(spark, sf0001, "delivery_lines"))
     assert len(parts) == 3
     for name, lines in parts:
         before = {d: _rows(store.read("gold", d)) for d in ("dim_customers", "dim_products")}
-        untouched = store.read("gold", "fct_sales")
         raw = _merged(raw, lines)
-        assert deliveries.apply_delivery(spark, store, lines, queries.AS_OF)
+        assert deliveries.apply_delivery(spark, store, lines, queries.AS_OF, name=name)
         s = silver.build_silver(raw, queries.AS_OF)
         rebuilt = {"dim_customers": gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
                    "dim_products": gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])}
@@ -77,13 +79,25 @@ def test_deliveries_against_rebuilt_tables(spark, sf0001):
             highest[d] = max(highest.get(d, 0), *before[d])
             after = _keys(before[d], [row for _, row in sorted(_rows(df).items())], groups[d], highest[d])
             assert _rows(store.read("gold", d)) == after, (name, d)
+            for key in before[d].keys() | after.keys():
+                old, new = before[d].get(key), after.get(key)
+                differ = ", ".join(c for c, a, b in zip(df.columns[1:], old or (), new or (), strict=False) if a != b)
+                if old != new:
+                    feed[name, d, key, "added" if old is None else "removed" if new is None else "changed", differ or None] += 1
         fact = gold.fct_sales(s["crm_sales_details"], store.read("gold", "dim_customers"), store.read("gold", "dim_products"))
         stored = store.read("gold", "fct_sales")
         assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, fact.collect()))
         table = store.current()[("gold", "fct_sales")]
         assert table.rows == stored.count() and spark.read.parquet(table.changes[-1][0]).count() < table.rows / 2
-        assert untouched.count() > 0  # earlier versions stay readable
 
+    assert opened("gold", "fct_sales").count() == sales and _rows(opened("gold", "dim_customers")) == first["dim_customers"]
+    assert Counter(map(tuple, deliveries.dimension_change_feed(store).collect())) == feed
+    for d, copy in first.items():  # a copy that follows the feed ends with the same rows
+        for r in sorted(store.read("changes", d).collect(), key=lambda r: r.delivery):
+            copy.pop(r[3], None)
+            if r.change != "removed":
+                copy[r[3]] = tuple(r)[4:]
+        assert copy == _rows(store.read("gold", d))
     state = store.current()
     assert not deliveries.apply_delivery(spark, store, parts[0][1], queries.AS_OF)
     assert store.current() == state
