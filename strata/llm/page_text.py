@@ -2,7 +2,7 @@
 
 Pages that mark their article (``article`` or ``main``) give the blocks inside it. On the others the blocks
 left after removing menus, headers, footers and the like may still hold a host's boilerplate: there hashes of all runs of
-words are counted over all pages of a host, runs that come back on different pages go, and only the rest is kept.
+words, also across blocks, are counted over all pages of a host, runs that come back on different pages go, and only the rest is kept.
 """
 
 from __future__ import annotations
@@ -21,17 +21,36 @@ from strata.operators.materialize import materialize
 
 #: Words that a run has at least to count as repeated.
 RUN = 8
-_PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|noscript|template|svg|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
+_PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|noscript|template|svg|iframe|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
                     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|(?P<text>[^<]+|<)""", re.I | re.S)
 _UNWANTED = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp",
            "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Names of classes, ids and roles that mark what isn't part of the article.
+#: Names of classes, ids and roles that mark what isn't part of the article. Words that also have other meanings (market-share) count only at the start of a name.
 #: A layout that only has such a part (has-sidebar) isn't one.
-_SIDE = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+_SIDE = re.compile(r"(?:^|\s)(?:ads?|banner|header|menu|notice|popup|promo\w*|related|share|sharing|social|sponsor\w*|subscribe)(?:$|[\s_-])"
+                   r"|(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:advert\w*|breadcrumbs?|comments?|cookies?|disqus|footer|nav\w*|newsletter|sidebar)(?:$|[\s_-])", re.I)
+#: Elements that hold a piece of running text. Their names say how it looks, not that it is boilerplate.
+_PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption", "td"}
 ARTICLE = r"(?i)<(article|main)[\s>/]"
+#: Parts of a page in which a tag is only text.
+_HIDDEN = r"(?is)<!--.*?(-->|\z)|<(script|style|textarea|noscript|template|svg|iframe|title)(?=[\s/>]).*?(</\2\s*>|\z)"
+
+
+def marks_article(html: str) -> bool:
+    """Whether a page has an ``article`` or ``main`` tag that isn't part of a comment, a script or the like."""
+    tag = re.compile(ARTICLE)
+    found = tag.search(html)
+    for piece in _PIECE.finditer(html) if found else ():
+        if found.start() < piece.end():
+            if piece["tag"] and piece.start() == found.start():
+                return True
+            found = tag.search(html, piece.end())
+            if not found:
+                break
+    return False
 
 
 def blocks(html: str) -> list[str]:
@@ -41,7 +60,7 @@ def blocks(html: str) -> list[str]:
     of them: then this one is a teaser or a comment. A form around an article never counts, and on
     pages that mark none only a form's controls and their labels are left out.
     """
-    marked = re.search(ARTICLE[4:], html, re.I) is not None
+    marked = marks_article(html)
     outside = (False, not marked, 0)
     found: dict[int, list[str]] = {}  # by the number of unwanted elements around the article
     words: list[str] = []
@@ -75,7 +94,7 @@ def blocks(html: str) -> list[str]:
         else:
             if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()  # these end where the next one starts
-            side = any(_SIDE.search(a or b or c) for a, b, c in _NAMED.findall(piece["more"])) if piece["more"] else False
+            side = any(_SIDE.search(a or b or c) for a, b, c in _NAMED.findall(piece["more"])) if piece["more"] and tag not in _PARAGRAPHS else False
             _, above, within, depth = open_tags[-1] if open_tags else ("", *outside)
             if tag in ("article", "main"):
                 open_tags.append((tag, False, True, depth))
@@ -95,15 +114,23 @@ def _runs(words: list[str]) -> list[int]:
 
 
 def without_runs(page: list[str], shared: set[int]) -> list[str]:
-    """The blocks of a page without the words that runs in ``shared`` cover."""
-    left = []
-    for block in page:
-        words = block.split()
-        covered = bytearray(len(words))
-        for at, run in enumerate(_runs(words)):
-            if run in shared:
-                covered[at:at + RUN] = b"\1" * RUN
-        left.append(" ".join(w for w, gone in zip(words, covered, strict=True) if not gone))
+    """The blocks of a page without the words that runs in ``shared`` cover. A run that goes beyond a block only removes blocks that such runs
+    cover as a whole: a menu's entries go, but not the first word of the text behind it."""
+    split = [block.split() for block in page]
+    words = [w for block in split for w in block]
+    block_of = [number for number, block in enumerate(split) for _ in block]
+    within, across = bytearray(len(words)), bytearray(len(words))
+    for at, run in enumerate(_runs(words)):
+        if run in shared:
+            across[at:at + RUN] = b"\1" * RUN
+            if block_of[at] == block_of[at + RUN - 1]:
+                within[at:at + RUN] = b"\1" * RUN
+    left, at = [], 0
+    for block in split:
+        end = at + len(block)
+        if not all(across[at:end]):
+            left.append(" ".join([w for w, gone in zip(block, within[at:end], strict=True) if not gone]))
+        at = end
     return [b for b in left if b]
 
 
@@ -123,17 +150,19 @@ def extract(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def runs_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:  # no run goes beyond a block
-            yield pa.array(([*{run for block in t.as_py() for run in _runs(block.split())}] for t in texts), pa.list_(pa.int64()))
+        for texts in batches:
+            yield pa.array(([*set(_runs(" ".join(t.as_py()).split()))] for t in texts), pa.list_(pa.int64()))
 
     @F.arrow_udf("string")
     def rest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, shared in batches:
             yield pa.array(("\n\n".join(without_runs(t.as_py(), set(s.as_py() or ()))) for t, s in zip(texts, shared, strict=True)), pa.string())
 
-    marked = page.where(F.col("html").rlike(ARTICLE)).select("key", "url", F.array_join(parsed("html"), "\n\n").alias("text"))
-    host = F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1)
-    others = page.where(~F.col("html").rlike(ARTICLE)).select("key", "url", host.alias("host"), parsed("html").alias("blocks"))
+    has_article = F.col("html").rlike(ARTICLE) & F.regexp_replace("html", _HIDDEN, "").rlike(ARTICLE)
+    marked = page.where(has_article).select("key", "url", F.array_join(parsed("html"), "\n\n").alias("text"))
+    # Pages without an address have no host in common with any other.
+    host = F.coalesce(F.lower(F.nullif(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit(""))), F.concat(F.lit("/"), F.xxhash64("html").cast("string")))
+    others = page.where(~has_article).select("key", "url", host.alias("host"), parsed("html").alias("blocks"))
     others = materialize(others.withColumn("page", F.xxhash64("blocks")), "page-blocks")
     runs = others.select("host", "page", F.explode(runs_of("blocks")).alias("run"))
     shared = materialize(runs.groupBy("host", "run").agg(F.min("page").alias("one"), F.max("page").alias("other"))

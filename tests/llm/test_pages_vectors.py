@@ -86,3 +86,25 @@ def test_notice_on_two_of_many_pages_goes(spark):
     rows = [(i, f"http://h.example/{i}", f"<p>Page {i}</p>" + (notice.format(i % 10) if i < 20 else "")) for i in range(1200)]
     found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Page {i}" for i in range(1200)}
+
+
+def test_tags_in_scripts_and_similar_names():
+    assert page_text.blocks("<article><p>One</p><svg-icon name='x'></svg-icon><p>Two</p><svg><text>No</text></svg><p>Three</p></article>") == ["One", "Two", "Three"]
+    for hidden in ("<script>var a = '<article>';</script>", "<!-- <main> -->", "<textarea><article></textarea>"):
+        assert page_text.blocks(f"<body>{hidden}<p>Text</p></body>") == ["Text"]
+    assert page_text.blocks("<!-- <article> --><nav>Menu</nav><main><p>Text</p></main><p>Outside</p>") == ["Text"]
+
+
+def test_names_of_paragraphs_and_words_with_two_meanings():
+    html = "<article><p class='social'>Social policy</p><div class='market-share'>Market share</div><div class='share-buttons'>Share this</div><div class='post-comments'>I agree</div></article>"
+    assert page_text.blocks(html) == ["Social policy", "Market share"]
+
+
+def test_short_menu_entries_go_where_no_article_is_marked(spark):
+    menu = "".join(f"<div>{w}</div>" for w in "Home News Sport Culture Science Travel Jobs Contact Imprint".split())
+    html = "<!-- <article> --><body>{}<p>Page {} tells its own story.</p>"
+    rows = [(i, f"http://{h}.example/{i}", html.format(menu, i)) for i, h in enumerate(("h", "H", "h"))] + [(i, None, html.format(menu, i)) for i in (7, 8)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert [texts[i] for i in range(3)] == [f"Page {i} tells its own story." for i in range(3)]
+    assert texts[7].startswith("Home\n\nNews")  # pages without an address aren't compared
