@@ -76,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         from strata.plans import checks, silver
         from strata.sources.tables import read_raw, read_raw_tables
         tables = silver.build_silver(read_raw_tables(spark, args.source), _run_date(args.as_of))
+        del tables["crm_sales_details"]  # read once for all checks
         checks.run_quality_checks(spark, tables, read_raw(spark, args.source, "crm_sales_details"),
                                   review_dir=args.review).show(truncate=False)
     return 0

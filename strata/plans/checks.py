@@ -9,11 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.materialize import materialize
 from strata.operators.quality import (count_by_key, distinct_normalised, distinct_values,
                                       leading_space_rows, rows_where)
+from strata.plans.silver import cleansed_sales_columns
 from strata.session import DEFAULT_AS_OF
 
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -58,29 +60,38 @@ def check_product_dates(products: DataFrame) -> DataFrame:
     return rows_where(products, F.col("prd_end_dt") < F.col("prd_start_dt"))
 
 
+def _impossible(due: Column) -> Column:
+    lo, hi = RAW_DATE_RANGE
+    return due.isNotNull() & ((due <= 0) | (F.length(due.cast("string")) != 8) | (due > hi) | (due < lo))
+
+
+def _out_of_order() -> Column:
+    order = F.col("sls_order_dt")
+    return (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))
+
+
+def _doubtful_amounts() -> Column:
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    valid = s.isNotNull() & q.isNotNull() & p.isNotNull() & (s > 0) & (q > 0) & (p > 0) & (s == q * p)
+    return ~F.coalesce(valid, F.lit(False))
+
+
 def check_raw_due_date(raw_sales: DataFrame) -> DataFrame:
     """Raw due dates that cannot be valid yyyyMMdd dates in the accepted range;
     0 is shown as null."""
-    due = F.col("sls_due_dt")
-    lo, hi = RAW_DATE_RANGE
-    bad = due.isNotNull() & ((due <= 0) | (F.length(due.cast("string")) != 8) | (due > hi) | (due < lo))
-    return rows_where(raw_sales, bad).select(F.nullif(due, F.lit(0)).alias("sls_due_dt"))
+    return rows_where(raw_sales, _impossible(F.col("sls_due_dt"))).select(F.nullif(F.col("sls_due_dt"), F.lit(0)).alias("sls_due_dt"))
 
 
 def check_sales_dates(sales: DataFrame) -> DataFrame:
     """Order lines whose order date is after their ship or due date."""
-    order = F.col("sls_order_dt")
-    return rows_where(sales, (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")))
+    return rows_where(sales, _out_of_order())
 
 
 def check_sales_amounts(sales: DataFrame) -> DataFrame:
     """Distinct (amount, quantity, price) triples that are missing, not
     positive or inconsistent, sorted ascending with nulls first."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    valid = s.isNotNull() & q.isNotNull() & p.isNotNull() & (s > 0) & (q > 0) & (p > 0) & (s == q * p)
-    flagged = sales.where(~F.coalesce(valid, F.lit(False)))
-    return (distinct_values(flagged, ["sls_sales", "sls_quantity", "sls_price"])
-            .orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first()))
+    columns = ["sls_sales", "sls_quantity", "sls_price"]
+    return distinct_values(sales.where(_doubtful_amounts()), columns).orderBy(*[F.col(c).asc_nulls_first() for c in columns])
 
 
 def check_birthdates(erp_customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -131,6 +142,16 @@ CHECKS = {
 }
 
 
+def sales_to_review(raw_sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """The order lines that any check of the sales may list, as raw due dates and as cleansed lines.
+
+    The sales are read once for all these checks; each then looks only at the lines written here."""
+    lines = raw_sales.select(*cleansed_sales_columns(as_of), F.col("sls_due_dt").alias("_raw_due"))
+    bad = [F.coalesce(c, F.lit(False)) for c in (_impossible(F.col("_raw_due")), _out_of_order(), _doubtful_amounts())]
+    found = materialize(lines.where(bad[0] | bad[1] | bad[2]), "sales-to-review")
+    return found.select(F.col("_raw_due").alias("sls_due_dt")), found.drop("_raw_due")
+
+
 def check_results(silver_tables: dict[str, DataFrame], raw_sales: DataFrame,
                   as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Every check's result DataFrame, by check name."""
@@ -153,7 +174,12 @@ def run_quality_checks(spark: SparkSession, silver_tables: dict[str, DataFrame],
     ``review_dir/<check_name>`` for review (one Parquet table per check) and
     the counts are read back from what was written; otherwise the counts
     are one union of sixteen aggregates, computed in a single job.
+    Where ``silver_tables`` has no cleansed sales, they are derived from ``raw_sales``
+    in one pass for all checks of the sales.
     """
+    if "crm_sales_details" not in silver_tables:
+        raw_sales, lines = sales_to_review(raw_sales, as_of)
+        silver_tables = {**silver_tables, "crm_sales_details": lines}
     results = check_results(silver_tables, raw_sales, as_of)
     if review_dir:
         def store(name: str) -> None:

@@ -139,10 +139,10 @@ def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sixteen checks, with each check's rows stored under a new review
-    folder in the session's shared checkpoint folder. Each check reads the
-    cleansed tables as a lazy plan over the raw tables; the cleansing steps
-    are cheap projections and aggregates, cheaper to rerun than to cache."""
+    folder in the session's shared checkpoint folder. The sales are read once for all
+    checks; the smaller tables are cleansed again for each, which is cheaper than to cache them."""
     tables = _silver_tables(spark, source_dir)
+    del tables["crm_sales_details"]
     review = scratch_dir(spark, "quality-review")
     return checks.run_quality_checks(spark, tables, read_raw(spark, source_dir, "crm_sales_details"),
                                      AS_OF, review_dir=review)
