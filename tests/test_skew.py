@@ -7,7 +7,9 @@ unchanged. Queries whose plans group, join, number or order by those keys
 must still equal their reference SQL.
 """
 
+import datetime as dt
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +52,23 @@ def skewed_dir(spark, sf001):
 @pytest.mark.parametrize("name", [
     "fct_sales", "customer_behavior", "order_summary", "top_customers_per_country",
     "top_products_per_category", "late_entered_orders", "product_pair_affinity",
-    "sales_fact_point_in_time", "rfm_scores", "silver_crm_products",
+    "sales_fact_point_in_time", "rfm_scores", "customer_point_in_time_fact", "sales_reconciliation",
 ])
 def test_skewed_matches_reference(spark, skewed_dir, name):
     assert_matches_reference(getattr(queries, name)(spark, skewed_dir), skewed_dir, name)
+
+
+def test_version_ends_of_skewed_products(spark, skewed_dir):
+    """Each version ends on the day before the next one of its key starts."""
+    versions = defaultdict(list)
+    for r in read_raw(spark, skewed_dir, "crm_prd_info").collect():
+        versions[None if r.prd_key is None else r.prd_key.rstrip(" ").upper()].append(r)
+    nulls_first = lambda r: [(v is not None, v if v is not None else 0) for v in (r.prd_start_dt, r.prd_id, r.prd_key, r.prd_nm, r.prd_cost, r.prd_line, r.prd_end_dt)]
+    expected = Counter()
+    for rows in versions.values():
+        rows.sort(key=nulls_first)
+        for r, following in zip(rows, [*rows[1:], None], strict=True):
+            start = following and following.prd_start_dt
+            expected[r.prd_id, r.prd_nm, r.prd_start_dt, start - dt.timedelta(days=1) if start else None] += 1
+    found = queries.silver_crm_products(spark, skewed_dir).select("prd_id", "prd_nm", "prd_start_dt", "prd_end_dt")
+    assert Counter(map(tuple, found.collect())) == expected
