@@ -148,3 +148,14 @@ def test_many_changes_are_written_together(spark):
         table = TableStore(spark, store.root).current()[("x", "t")]
         assert table == store.current()[("x", "t")] and table.rows == i + 1 and len(table.changes) == i % 9
         assert sorted((r.k or 0, r.v) for r in store.read("x", "t").collect()) == [(0, i), *((k, k) for k in range(1, i + 1))]
+
+
+def test_sales_by_country_and_category_of_keys(spark):
+    """Null keys, null names and null amounts count; a key without a dimension row gives null."""
+    from strata.plans import reports
+
+    fact = spark.createDataFrame([(1, 1, 5), (1, 1, 5), (2, 1, None), (None, 1, 3), (1, None, None), (9, 9, 1)], "customer_key long, product_key long, sales_amount int")
+    customers = spark.createDataFrame([(1, "France"), (2, None)], "customer_key long, country string")
+    products = spark.createDataFrame([(1, "Garden")], "product_key long, category string")
+    found = {tuple(r) for r in reports.sales_by_country_category(fact, customers, products).collect()}
+    assert found == {("France", "Garden", 2, 10), (None, "Garden", 2, 3), ("France", None, 1, None), (None, None, 1, 1)}
