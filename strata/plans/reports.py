@@ -71,16 +71,38 @@ def monthly_sales_trend(fact: DataFrame) -> DataFrame:
             .withColumn("change", F.col("total_sales") - F.col("previous_sales")))
 
 
+def _spend_band(sales: str) -> F.Column:
+    return F.when(F.col(sales) >= 5000, "high").when(F.col(sales) >= 1000, "mid").otherwise("low")
+
+
 def customer_segments(behavior: DataFrame) -> DataFrame:
     """Customers and sales by spend band and recency band."""
-    spend = (F.when(F.col("total_sales") >= 5000, "high")
-             .when(F.col("total_sales") >= 1000, "mid").otherwise("low"))
+    spend = _spend_band("total_sales")
     recency = (F.when(F.col("days_since_last") <= 730, "active")
                .when(F.col("days_since_last") <= 1460, "lapsing").otherwise("lost"))
     return (behavior.groupBy(spend.alias("spend_band"), recency.alias("recency_band"))
             .agg(F.count(F.lit(1)).alias("customers"), _sum0("total_sales").alias("total_sales")))
 
 
+def customer_segment_moves(fact: DataFrame) -> DataFrame:
+    """Customers by the spend band of one calendar year and that of the next, with the change in their sales.
+
+    A customer without rows in a year has no band in it: new and returning customers come from null, lost ones go
+    to null. Each customer's year is counted twice, as the year itself and as the year before the next one, so that both
+    meet in an aggregate, without a join of the sales with themselves.
+    """
+    yearly = materialize(fact.where("customer_key is not null and order_date is not null")
+                         .groupBy("customer_key", F.year("order_date").alias("year")).agg(_sum0("sales_amount").alias("sales")), "customer-years")
+    band, none = _spend_band("sales"), F.lit(None).cast("string")
+    ends = F.array(F.struct(F.col("year").alias("order_year"), none.alias("came_from"), band.alias("went_to"), F.col("sales").alias("change")),
+                   F.struct((F.col("year") + 1).alias("order_year"), band.alias("came_from"), none.alias("went_to"), (-F.col("sales")).alias("change")))
+    moves = (yearly.select("customer_key", F.inline(ends)).groupBy("customer_key", "order_year")
+             .agg(F.max("came_from").alias("from_segment"), F.max("went_to").alias("to_segment"), F.sum("change").alias("change")))
+    years = yearly.agg(F.min("year").alias("first"), F.max("year").alias("last"))  # one row
+    return (moves.join(F.broadcast(years), (F.col("order_year") > F.col("first")) & (F.col("order_year") <= F.col("last")))
+            .groupBy("order_year", "from_segment", "to_segment").agg(F.count("*").alias("customers"), F.sum("change").alias("sales_change")))
+
+
 def rfm_scores(behavior: DataFrame, groups: int = 5) -> DataFrame:
     """Recency, frequency and spend scores 1..5 in near-equal groups.
 
@@ -275,22 +297,41 @@ def unmatched_erp_customers(customers: DataFrame, erp_customers: DataFrame,
     return unmatched(erp_customers, "demographics").unionByName(unmatched(locations, "location"))
 
 
-def late_entered_orders(sales: DataFrame, days: int = 90) -> DataFrame:
-    """Orders dated more than ``days`` before the latest order date among
-    orders of the same branch with a smaller number.
+def _with_days_late(orders: DataFrame) -> DataFrame:
+    """Add to ``orders`` (order_number, order_date): prior_max_date, the latest date among orders of
+    the same branch with a smaller number, and days_late, how far the order's own date is behind it.
 
     A branch is the first four characters of the order number. The running
     maximum is computed over a global sort of (branch, order number), so a
     branch holding most orders is still spread over many tasks.
     """
+    prior = running_max_before(orders, F.substring("order_number", 1, 4), ["order_number"],
+                               "order_date", "prior_max_date")
+    return prior.withColumn("days_late", F.datediff(F.col("prior_max_date"), F.col("order_date")))
+
+
+def late_entered_orders(sales: DataFrame, days: int = 90) -> DataFrame:
+    """Orders dated more than ``days`` before the latest order date among
+    orders of the same branch with a smaller number."""
     orders = (sales.groupBy("sls_ord_num").agg(F.min("sls_order_dt").alias("order_date"))
               .where(F.col("order_date").isNotNull())
               .select(F.col("sls_ord_num").alias("order_number"), "order_date"))
-    prior = running_max_before(orders, F.substring("order_number", 1, 4), ["order_number"],
-                               "order_date", "prior_max_date")
-    late = F.datediff(F.col("prior_max_date"), F.col("order_date"))
-    return (prior.where(late > days)
-            .select("order_number", "order_date", "prior_max_date", late.alias("days_late")))
+    return (_with_days_late(orders).where(F.col("days_late") > days)
+            .select("order_number", "order_date", "prior_max_date", "days_late"))
+
+
+def sales_by_branch_month(sales: DataFrame, days: int = 90) -> DataFrame:
+    """Orders, lines, sales and late-entered orders (see ``late_entered_orders``) by branch and month.
+
+    All lines of an order count in the month of the order's earliest date; orders without a date have
+    a null month. Lines without an order number form one order of a null branch, which is never late.
+    """
+    orders = sales.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+        F.min("sls_order_dt").alias("order_date"), F.count("*").alias("lines"), _sum0("sls_sales").alias("sales"))
+    return (_with_days_late(orders)
+            .groupBy(F.substring("order_number", 1, 4).alias("branch"), F.trunc("order_date", "month").alias("month"))
+            .agg(F.count("*").alias("orders"), _sum0("lines").alias("lines"), _sum0("sales").alias("total_sales"),
+                 F.count_if(F.col("days_late") > days).alias("late_orders")))
 
 
 def _pairs_within_orders(lines: DataFrame) -> DataFrame:

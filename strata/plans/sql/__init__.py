@@ -56,6 +56,8 @@ USES: dict[str, tuple[str, ...]] = {
     "dimension_key_fanout": ("dim_customers", "dim_products"),
     "unmatched_erp_customers": ("silver_crm_customers", "silver_erp_customers", "silver_erp_locations"),
     "late_entered_orders": ("silver_crm_sales",),
+    "sales_by_branch_month": ("silver_crm_sales", "late_entered_orders"),
+    "customer_segment_moves": ("fct_sales",),
     "sales_fact_point_in_time": ("silver_crm_sales", "silver_crm_products"),
     "customer_point_in_time_fact": ("silver_crm_sales", "silver_crm_products"),
     "sales_reconciliation": ("silver_crm_sales", "dim_customers", "dim_products", "fct_sales"),

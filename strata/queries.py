@@ -12,6 +12,8 @@ builders in ``strata.plans`` with the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,6 +183,10 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_segments(_behavior(spark, source_dir))
 
 
+def customer_segment_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_segment_moves(_fact(spark, source_dir))
+
+
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.rfm_scores(_behavior(spark, source_dir))
 
@@ -245,6 +251,10 @@ def late_entered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_entered_orders(silver_crm_sales(spark, source_dir))
 
 
+def sales_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_branch_month(silver_crm_sales(spark, source_dir))
+
+
 def sales_fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.sales_fact_point_in_time(silver_crm_sales(spark, source_dir),
                                             silver_crm_products(spark, source_dir))
@@ -431,6 +441,10 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.monthly_sales_forecast(models.monthly_sales(_fact(spark, source_dir)), horizon=6)
 
 
+def customer_repurchase_scores(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    return models.customer_repurchase_scores(silver_crm_sales(spark, source_dir), cutoff)
+
+
 # ------------------------------------------------------------ added reports
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
