@@ -29,6 +29,8 @@ from strata.operators.materialize import materialize
 MISS = 1e-4
 #: Vectors that a cell should hold on average, and at most in one task.
 CELL, BLOCK = 256, 4096
+#: Vectors that are compared with a whole block at once, which bounds a task's memory.
+STRIP = 128
 #: Standard deviations that an estimate may be off.
 SURE = 5.0
 
@@ -50,7 +52,8 @@ def _usable(vector: Column) -> Column:
 
 
 def _entries(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
-    """Each vector's code and rotated coordinates, once for each band: cell, id, signs, factor, coordinates (in steps of step)."""
+    """Each vector's code and rotated coordinates, once for each band: cell, id, signs, factor, coordinates (in steps of step) and
+    bands (the signs in each band before it, as a number)."""
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotations: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
@@ -68,31 +71,41 @@ def _entries(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
                     turned.append(x @ rotations[size, number])
                 code, rest = turned[0], np.concatenate(turned[1:], axis=1) > 0
                 step = np.abs(code).max(axis=1) / 127
+                found = np.stack([rest[:, t * signs:(t + 1) * signs] @ (1 << np.arange(signs, dtype=np.int64)) for t in range(tables)], axis=1)
                 columns = [ids[of_size], pa.array([r.tobytes() for r in np.packbits(code > 0, axis=1)], pa.binary()),
                            np.abs(code).sum(axis=1) / size ** 0.5,
                            pa.array([r.tobytes() for r in np.rint(code / step[:, None]).astype(np.int8)], pa.binary()), step]
                 for table in range(tables):
-                    band = rest[:, table * signs:(table + 1) * signs] @ (1 << np.arange(signs, dtype=np.int64))
-                    cell = (band * tables + table) * 100_003 + size
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell, *columns)], ["cell", "id", "signs", "factor", "coordinates", "step"])
+                    cell = (found[:, table] * tables + table) * 100_003 + size
+                    before = pa.array([r.tobytes() for r in found[:, :table].astype(np.uint32)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in (cell, *columns)], before], ["cell", "id", "signs", "factor", "coordinates", "step", "bands"])
 
-    return vectors.select("id", "vector").mapInArrow(enter, "cell long, id long, signs binary, factor double, coordinates binary, step double")
+    return vectors.select("id", "vector").mapInArrow(enter, "cell long, id long, signs binary, factor double, coordinates binary, step double, bands binary")
 
 
-def likely_pairs(rows: list[dict], cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of pairs among ``rows`` whose cosine may reach ``cosine``."""
+def likely_pairs(rows: list[dict], cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of pairs among ``rows`` whose cosine may reach ``cosine``, for some rows at a time. Pairs that share an earlier
+    band are left to that band."""
     coordinates = np.stack([np.frombuffer(r["coordinates"], np.int8) for r in rows]) * np.array([[r["step"]] for r in rows], np.float32)
     size = coordinates.shape[1]
     signs = np.unpackbits(np.stack([np.frombuffer(r["signs"], np.uint8) for r in rows]), axis=1)[:, :size] * np.float32(2) - 1
     factor = np.array([[r["factor"]] for r in rows])
-    estimate = signs @ coordinates.T / size ** 0.5 / factor
     spread = np.sqrt(np.maximum(0, 1 - factor ** 2) / max(1, size - 1)) / factor
-    rounding = size ** 0.5 / 2 * np.array([r["step"] for r in rows]) / factor
-    return np.nonzero(np.triu(estimate + SURE * spread + rounding >= cosine, 1))
+    steps = np.array([r["step"] for r in rows]) * size ** 0.5 / 2
+    earlier = np.stack([np.frombuffer(r["bands"], np.uint32) for r in rows])
+    for start in range(0, len(rows), STRIP):
+        strip = slice(start, start + STRIP)
+        estimate = signs[strip] @ coordinates[start:].T / size ** 0.5 / factor[strip]
+        a, b = np.nonzero(np.triu(estimate + SURE * spread[strip] + steps[start:] / factor[strip] >= cosine, 1))
+        a, b = a + start, b + start
+        for band in earlier.T:
+            new = band[a] != band[b]
+            a, b = a[new], b[new]
+        yield a, b
 
 
 def _candidates(entries: DataFrame, cosine: float) -> DataFrame:
-    """Pairs (a, b) of ids, a below b, that share a cell and aren't ruled out. A cell of more than ``BLOCK`` vectors is dealt into
+    """Pairs (a, b) of ids, a below b, that share a cell and aren't ruled out, each once. A cell of more than ``BLOCK`` vectors is dealt into
     blocks, and each pair of blocks is a task's work of its own."""
     crowded = materialize(entries.groupBy("cell").count().where(F.col("count") > BLOCK), "crowded-cells")
     parts = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
@@ -112,12 +125,13 @@ def _candidates(entries: DataFrame, cosine: float) -> DataFrame:
             if len(found) < 2:
                 continue
             ids, part = (np.array([r[c] for r in found], np.int64) for c in ("id", "part"))
-            a, b = likely_pairs(found, cosine)
-            if low != high:
-                a, b = a[part[a] != part[b]], b[part[a] != part[b]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
+            for a, b in likely_pairs(found, cosine):
+                if low != high:
+                    apart = part[a] != part[b]
+                    a, b = a[apart], b[apart]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
 
-    return dealt.repartition(*group).sortWithinPartitions(*group, "id").mapInArrow(compare, "a long, b long").distinct()
+    return dealt.repartition(*group).sortWithinPartitions(*group, "id").mapInArrow(compare, "a long, b long")
 
 
 @F.arrow_udf(DoubleType())

@@ -25,6 +25,22 @@ def test_vectors_against_all_pairs(spark):
     assert found == dict(enumerate(expected.tolist())) | {i: 0 for i in range(100, 105)}
 
 
+def test_each_pair_of_a_large_group_is_found_once(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 90)  # so that the group is dealt into blocks
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.standard_normal(32) + rng.standard_normal((400, 32)) * 0.15, rng.standard_normal((100, 32))])
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "id long, vector array<double>")
+    pairs = embeddings._candidates(embeddings._entries(df, *embeddings.bands(500, 0.95)), 0.95)
+    assert pairs.count() == pairs.distinct().count()
+    found = {r.id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(df, "id", "vector").collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    close = x @ x.T >= 0.95
+    smallest = np.arange(500)
+    while (spread := np.where(close, smallest, 500).min(axis=1)).tolist() != smallest.tolist():
+        smallest = spread
+    assert found == {i: (int(close[i].sum()) - 1, int(smallest[i])) for i in range(500)}
+
+
 def test_rules_and_hosts(spark):
     urls = ["https://A.Example.com/en/1?x=/de/", "http://www.example.com/en/", "http://example.com", "x.net/es/1", None, "http://b.net/fr/a#b", "http://notexample.com/en/1"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
