@@ -126,35 +126,41 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
-def fct_sales_enriched(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
-                       customer_attrs: Sequence[str] = (), product_attrs: Sequence[str] = ()) -> DataFrame:
-    """The sales fact plus chosen dimension attributes, in one pass.
+def sales_with(sales: DataFrame, customers: DataFrame, products: DataFrame,
+               customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
+    """Every cleansed sale with columns of its customer and current product.
 
-    Every cleansed sale is joined to every dimension row of its customer id
-    and of its product number (the current version, whatever the order
-    date); unmatched keys give nulls and no sale is dropped. Since keys are
-    unique in each dimension, carrying attributes here equals joining the
-    fact back to the dimensions by key, without the extra joins.
+    A sale is joined to every row of its customer id and of its product number, whatever the order date;
+    unmatched keys give nulls and no sale is dropped. ``customers`` and ``products`` are dimensions, or their
+    rows without surrogate keys: numbering those takes a sort that many reports don't need.
     """
-    dc = customers_dim.select(F.col("customer_id").alias("_dc_id"), "customer_key",
-                              *[F.col(a) for a in customer_attrs])
-    dp = products_dim.select(F.col("product_number").alias("_dp_num"), "product_key",
-                             *[F.col(a) for a in product_attrs])
+    dc = customers.select(F.col("customer_id").alias("_dc_id"), *customer_columns)
+    dp = products.select(F.col("product_number").alias("_dp_num"), *product_columns)
     joined = lookup_join(sales, dc, "sls_cust_id", "_dc_id", text=False)
     joined = lookup_join(joined, dp, "sls_prd_key", "_dp_num")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        *customer_attrs, *product_attrs,
+        *customer_columns, *product_columns,
     )
 
 
+def fct_sales_enriched(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
+                       customer_attrs: Sequence[str] = (), product_attrs: Sequence[str] = ()) -> DataFrame:
+    """The sales fact plus chosen dimension attributes, in one pass.
+
+    Since keys are unique in each dimension, carrying attributes here equals joining the
+    fact back to the dimensions by key, without the extra joins.
+    """
+    found = sales_with(sales, customers_dim, products_dim, ["customer_key", *customer_attrs], ["product_key", *product_attrs])
+    return found.select(*FACT_COLUMNS, *customer_attrs, *product_attrs)
+
+
 def fct_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
     """Every cleansed order line with its customer and current product keys."""
     return fct_sales_enriched(sales, customers_dim, products_dim).select(*FACT_COLUMNS)

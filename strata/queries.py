@@ -159,6 +159,14 @@ def _fact(spark: SparkSession, source_dir: str, customer_attrs=(), product_attrs
                                    customer_attrs, product_attrs)
 
 
+def _sales(spark: SparkSession, source_dir: str, customer_columns=(), product_columns=()) -> DataFrame:
+    """The rows of the sales fact with the named columns in place of surrogate keys."""
+    customers = gold.customer_rows(silver_crm_customers(spark, source_dir), silver_erp_customers(spark, source_dir),
+                                   silver_erp_locations(spark, source_dir))
+    products = gold.product_rows(silver_crm_products(spark, source_dir), silver_erp_categories(spark, source_dir))
+    return gold.sales_with(silver_crm_sales(spark, source_dir), customers, products, customer_columns, product_columns)
+
+
 def _behavior(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_behavior(_fact(spark, source_dir), AS_OF)
 
@@ -168,7 +176,7 @@ def current_products_by_category_line(spark: SparkSession, source_dir: str) -> D
 
 
 def sales_by_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_country_category_year(_fact(spark, source_dir, ["country"], ["category"]))
+    return reports.sales_by_country_category_year(_sales(spark, source_dir, ["country"], ["category"]))
 
 
 def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +184,7 @@ def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_sales_trend(_fact(spark, source_dir))
+    return reports.monthly_sales_trend(_sales(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,7 +210,7 @@ def top_customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def category_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_share_by_year(_fact(spark, source_dir, (), ["category"]))
+    return reports.category_share_by_year(_sales(spark, source_dir, (), ["category"]))
 
 
 def customer_age_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +222,7 @@ def gender_marital_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_line_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_line_yoy_growth(_fact(spark, source_dir, (), ["product_line"]))
+    return reports.product_line_yoy_growth(_sales(spark, source_dir, (), ["product_line"]))
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,7 +446,7 @@ def kmeans_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.monthly_sales_forecast(models.monthly_sales(_fact(spark, source_dir)), horizon=6)
+    return models.monthly_sales_forecast(models.monthly_sales(_sales(spark, source_dir)), horizon=6)
 
 
 def customer_repurchase_scores(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
