@@ -9,8 +9,10 @@ one window long, the window's words are hit.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +116,18 @@ class ItemAutomaton:
         return [at for at in range(len(words) + 1) if padded[at] != padded[at + 1]]
 
 
+#: The automaton that this worker built last, by the name of its part.
+_built: dict[str, ItemAutomaton] = {}
+
+
+def _automaton(name: str, part: Broadcast, window: int) -> ItemAutomaton:
+    """The automaton of a part of the items, built once by each worker."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = ItemAutomaton(part.value, window)
+    return _built[name]
+
+
 def _parts(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
     part, size = [], 0
     for row in items.select(F.col(key).cast("string"), F.col(text)).toLocalIterator():
@@ -138,15 +152,17 @@ def with_hits(docs: DataFrame, text: str, items: DataFrame, item_key: str, item_
     kind = "n_words long, n_hit long, spans array<int>, items array<string>"
 
     def scan(part: list[tuple[str | None, str | None]], before: Column | None) -> Column:
-        automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(part, window))  # of PART_BYTES of text and one item more at most
+        # PART_BYTES of text and one item more at most; automata are many times larger, so workers build their own.
+        name, shared = uuid4().hex, docs.sparkSession.sparkContext.broadcast(part)
 
         @F.arrow_udf(f"struct<{kind.replace(' ', ':').replace(',:', ',')}>")
         def hits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            automaton = _automaton(name, shared, window)
             for texts, earlier in batches:
                 rows = []
                 for value, known in zip(texts, earlier.to_pylist(), strict=True):
                     words, found = words_of(value.as_py()), set(known["items"] if known else ())
-                    spans = automaton.value.hits(words, known["spans"] if known else [], found)
+                    spans = automaton.hits(words, known["spans"] if known else [], found)
                     rows.append({"n_words": len(words), "n_hit": sum(spans[1::2]) - sum(spans[::2]), "spans": spans, "items": sorted(found)})
                 yield pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
 
