@@ -164,6 +164,14 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.kd_shards(rows.limit(0), "size", {"id": F.col("id")}, ["id"], shards=5).count() == 0
 
 
+def test_shards_with_nulls_before_negative_numbers(spark):
+    rows = [(i, None if i < 50 else i - 500, 1, "n", "l") for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, depth int, size long, node string, leaves string")  # names that a tree has too
+    found = sharding.kd_shards(df, "size", {"depth": F.col("depth")}, ["id"], shards=2)
+    assert found.columns == [*df.columns, "shard", "slot"]
+    assert {r.id: r.shard for r in found.collect()} == {i: int(i >= 50) for i in range(100)}
+
+
 def test_empty_tables(spark, tmp_dir):
     none = docs(spark, [])
     assert simhash.near_duplicates(none, "doc_id", "text").count() == 0
