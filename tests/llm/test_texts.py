@@ -121,6 +121,13 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted((r.text[0], r.doc_id) for r in found.collect()) == [("a", None), ("b", 1), ("c", 7), ("d", 1)]
 
 
+def test_close_fingerprints_are_not_broadcast(spark, tmp_dir):
+    spark.range(1000).selectExpr("id", "xxhash64(id) AS bits").write.parquet(f"{tmp_dir}/prints")
+    pairs = simhash.close_pairs(spark.read.parquet(f"{tmp_dir}/prints"))
+    pairs.count()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_ids_in_components(spark):
     top = (1 << 63) - 1
     links = spark.createDataFrame([(top, top - 1), (top - 2, top - 3)], "a long, b long")
