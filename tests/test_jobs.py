@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import jobs, merges
 from strata.schemas import RAW_SCHEMAS
+from strata.sources.feeds import read_feed_files
 from strata.sources.store import TableStore
 from strata.sources.tables import read_raw_tables, read_table
 from strata import queries
@@ -145,6 +146,22 @@ def test_read_feed_binds_by_position(spark, tmp_dir):
         (1, '"Bike', "R ", None), (2, "Bike", "R ", None)]
 
 
+def test_lines_of_feed_files_are_not_shuffled(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/cust_az12.csv")
+    for part in range(2):
+        with open(f"{tmp_dir}/cust_az12.csv/part-{part}", "w") as f:
+            f.write(f"cid,bdate,gen\nCU{part},1980-01-01,F\n\n")
+    lines = read_feed_files(spark, tmp_dir)
+    # Without broadcasts by size, as for files larger than the limit.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert sorted(r["line"] for r in lines.collect()) == ["", "", "CU0,1980-01-01,F", "CU1,1980-01-01,F"]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_command_line_query(spark, sf0001, tmp_dir):
     from strata.cli import main
     out = f"{tmp_dir}/report"
