@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import queries
+from strata.plans import gold
 from strata.schemas import RAW_TABLES
 from strata.sources.tables import read_raw, read_table
 from tests.oracle import assert_matches_reference
@@ -72,3 +73,19 @@ def test_version_ends_of_skewed_products(spark, skewed_dir):
             expected[r.prd_id, r.prd_nm, r.prd_start_dt, start - dt.timedelta(days=1) if start else None] += 1
     found = queries.silver_crm_products(spark, skewed_dir).select("prd_id", "prd_nm", "prd_start_dt", "prd_end_dt")
     assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_sales_of_a_large_account_are_not_sorted(spark, capsys):
+    """Customers are held in memory and the sales pass by them, so that a task's memory doesn't grow with the sales of one account."""
+    sales = spark.createDataFrame([(f"SO{n}", "P1", 1 if n % 3 else None, 10) for n in range(9)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_sales int")
+    for column in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
+        sales = sales.withColumn(column, F.lit(dt.date(2024, 1, 1)))
+    sales = sales.withColumn("sls_quantity", F.lit(1)).withColumn("sls_price", F.col("sls_sales"))
+    customers = spark.createDataFrame([(1, "Norway"), (1, "Sweden"), (2, "Norway")], "customer_id bigint, country string")
+    products = spark.createDataFrame([("P1 ", "Bikes")], "product_number string, category string")
+    found = gold.sales_with(sales, customers, products, ["country"], ["category"])
+    found.explain()
+    join = [line for line in capsys.readouterr().out.splitlines() if "Join" in line][-1]  # the first to run, with the customers
+    assert "ShuffledHashJoin" in join and "BuildRight" in join
+    assert Counter(r.country for r in found.collect()) == {"Norway": 6, "Sweden": 6, None: 3}
