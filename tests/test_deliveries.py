@@ -150,6 +150,18 @@ def test_many_changes_are_written_together(spark):
         assert sorted((r.k or 0, r.v) for r in store.read("x", "t").collect()) == [(0, i), *((k, k) for k in range(1, i + 1))]
 
 
+def test_known_number_of_replaced_rows(spark):
+    """A table isn't read to count the rows that a change replaces where the caller knows their number."""
+    store = TableStore(spark, scratch_dir(spark, "changes-test"), new=True)
+    jobs.seed_raw(store, {name: spark.createDataFrame([(1, 0), (1, 1), (2, 0)], "k int, v int") for name in ("a", "b")}, "0")
+    assert store.commits().select("sequence").distinct().count() == 1
+    rows = spark.createDataFrame([(1, 5)], "k int, v int")
+    for name, removed in (("a", 2), ("b", None)):
+        store.commit([store.stage_change(rows, "raw", name, "1", rows.select("k"), removed)], "1")
+        assert store.current()[("raw", name)].rows == 2
+        assert sorted(map(tuple, store.read("raw", name).collect())) == [(1, 5), (2, 0)]
+
+
 def test_sales_by_country_and_category_of_keys(spark):
     """Null keys, null names and null amounts count; a key without a dimension row gives null."""
     from strata.plans import reports
