@@ -253,6 +253,24 @@ def test_an_old_delivery_does_not_undo_a_later_correction(spark, tmp_dir):
         assert [r["sls_sales"] for r in store.read(layer, "crm_sales_details").collect()] == [20]
 
 
+def test_sales_corrections_are_stored_as_a_change(spark, tmp_dir):
+    """The stored lines stay in place: only delivered lines and the keys of replaced ones are written."""
+    row = lambda order, product, amount: (order, product, 1, 20240101, 20240102, 20240103, amount, 1, amount)
+    stored = [row("SO1", "P1", 1), row("so1 ", "p1", 2), row("SO1", "P2", 3), row(None, "P1", 4), row(None, None, 5), row("SO2", "P1", 6)]
+    store = TableStore(spark, tmp_dir)
+    raw = {t: spark.createDataFrame(stored if t == "crm_sales_details" else [], s) for t, s in RAW_SCHEMAS.items()}
+    jobs.seed_raw(store, raw, "seed")
+    jobs.load_silver(spark, store, "seed")
+    before = store.current()
+    delivered = ["So1,P1,1,20240101,20240102,20240103,10,1,10"] * 2 + [",p1,1,20240101,20240102,20240103,20,1,20", "SO3,P1,1,20240101,20240102,20240103,30,1,30"]
+    lines = [("d/sales_details.csv", at, line) for at, line in enumerate(["header", *delivered], 1)]
+    merges.apply_sales_delivery(spark, store, spark.createDataFrame(lines, "file_path string, line_no int, line string"))
+    for layer in ("raw", "cleansed"):
+        table = store.current()[layer, "crm_sales_details"]
+        assert table.path == before[layer, "crm_sales_details"].path and table.rows == 7
+        assert sorted(r["sls_sales"] for r in store.open(table).collect()) == [3, 5, 6, 10, 10, 20, 30]
+
+
 def test_layers_are_set_up_afresh(spark, sf0001):
     from strata import queries
     from strata.plans import jobs
