@@ -9,8 +9,10 @@ import re
 
 
 from strata.functions import rules as R
+from pyspark.sql import functions as F
+
 from strata.schemas import MAX_TEXT_LENGTH, RAW_SCHEMAS
-from strata.sources.feeds import parse_lines
+from strata.sources.feeds import _is_plain, parse_lines
 
 
 def _expected_int_date(v):
@@ -107,3 +109,15 @@ def test_feed_rules_against_python(spark):
             continue
         table = files[path.rsplit("/", 1)[1]]
         assert got[(path, n)] == _expected_failure(table, line), line
+
+
+def test_usual_lines_are_settled_by_one_pattern(spark):
+    # Made-up order lines: whether one pattern settles them, and the reason for which they are rejected.
+    lines = {"SO1,BK-1,11,20240101,20240102,20240103,5,1,5": (True, None), "SO1,,,,,,-5,,\r": (True, None),
+             "é" * 50 + ",BK-1,11,0,0,0,5,1,5": (True, None), "SO1,BK-1,11,0,0,0,2147483647,1,5": (False, None),
+             "SO1,BK-1,11,0,0,0,2147483648,1,5": (False, "bad_integer"), "é" * 51 + ",BK-1,11,0,0,0,5,1,5": (False, "too_long"),
+             "SO1,BK-1,11,0,0,0,5,1,5,": (False, "field_count"), "SO1,BK-1,11,0,0,0,5,1": (False, "field_count")}
+    # The column table_name says what a line is, whatever its file is called.
+    df = spark.createDataFrame([("part-0", "crm_sales_details", line) for line in lines], "file_path string, table_name string, line string")
+    found = parse_lines(df, has_line_numbers=False).select("line", _is_plain(F.col("line"), F.col("table_name")), "reason").collect()
+    assert {line: (plain, reason) for line, plain, reason in found} == lines
