customer_point_in_time_fact: match customers once per ordering day, not per line

Symptom: The query read its rows six times over and moved every order line through a global sort and a window just to find the customer version valid on its date.
Evidence: Over 7.45 million order lines it read 45.9 million rows and shuffled 937 MB; the product join ran three times, once of them only for lines without a customer or date.
Fix: Only the distinct customer and date pairs are sorted together with the customer versions. The lines then take their version by a plain join on customer and date.
Effect: at 1 GB of input CPU 2188 -> 1742 s, shuffle 9.08 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 1.42 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 10090 -> 7492 s, shuffle 52.87 -> 37.05 GB, spill 3.89 -> 0.00 GB, read 24.24 -> 8.46 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 940 -> 587 MB; with hot keys, at 1 GB of input CPU 1995 -> 1679 s, shuffle 8.55 -> 5.74 GB, spill 0.36 -> 0.18 GB, read 4.05 -> 1.38 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 2080 -> 839 MB.

@@ -52,23 +52,25 @@ def customer_point_in_time_fact(sales: DataFrame, products: DataFrame, raw_custo
     the same day, the one that the cleansed customer table would prefer is valid; versions without a date never are. Every line of
     ``sales_fact_point_in_time`` stays once. Its customer columns are null when no version is valid or when its customer or date is missing.
 
-    Versions and lines are sorted together by customer and date, and each line takes the greatest version before it. So a customer with
-    very many lines or versions is spread over many tasks.
+    Each day on which a customer ordered is matched once, however many lines it has. These days and the versions are sorted together by
+    customer and date, and each day takes the greatest version before it. So a customer with very many lines or versions is spread over many tasks.
     """
-    lines = sales_fact_point_in_time(sales, products, ["sls_cust_id"]).withColumnRenamed("sls_cust_id", "customer_id")
-    dated = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    lines = sales_fact_point_in_time(sales, products, ["sls_cust_id"])
     versions = raw_customers.where("cst_id is not null and cst_create_date is not null").select(
         F.col("cst_id").alias("_id"), F.col("cst_create_date").alias("_day"), F.struct(*CUSTOMER_VERSION_ORDER).alias("_version"))
-    matchable = lines.where(dated).select(F.col("customer_id").alias("_id"), F.col("order_date").alias("_day"), F.struct(*lines.columns).alias("_line"))
-    together = versions.unionByName(matchable, allowMissingColumns=True)
-    matched = running_max_before(together, F.col("_id"), ["_day", F.col("_line").isNotNull()], "_version", "_valid").where("_line is not null")
-    every = matched.select("_line.*", F.col("_valid").alias("_version")).unionByName(lines.where(~dated), allowMissingColumns=True)
-    customer = decode_customers(every.select("*", F.col("customer_id").alias("cst_id"), "_version.*"), keep=lines.columns)
-    known = lambda c: F.when(F.col("cst_create_date").isNotNull(), F.col(c))
-    return customer.select(
-        "order_number", "order_date", "customer_id", F.col("cst_create_date").alias("customer_version_start"), known("cst_key").alias("customer_number"),
-        known("cst_firstname").alias("first_name"), known("cst_lastname").alias("last_name"), known("cst_marital_status").alias("marital_status"),
-        known("cst_gndr").alias("gender"), "product_number", "product_id", "category_id", "version_start", "version_cost", "sales_amount", "quantity")
+    # Moved before copies are dropped: a task that reads a large file could meet too many different days to hold.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = (sales.where("sls_cust_id is not null and sls_order_dt is not null")
+            .select(F.col("sls_cust_id").alias("_id"), F.col("sls_order_dt").alias("_day"), F.lit(True).alias("_ordered"))
+            .repartition(tasks, "_id", "_day").distinct())
+    together = versions.unionByName(days, allowMissingColumns=True)
+    matched = running_max_before(together, F.col("_id"), ["_day", "_ordered"], "_version", "_valid").where("_ordered and _valid is not null")
+    customers = decode_customers(matched.select("_id", "_day", F.col("_id").alias("cst_id"), "_valid.*"), keep=["_id", "_day"])
+    return lines.join(customers, (lines["sls_cust_id"] == customers["_id"]) & (lines["order_date"] == customers["_day"]), "left").select(
+        "order_number", "order_date", F.col("sls_cust_id").alias("customer_id"), F.col("cst_create_date").alias("customer_version_start"),
+        F.col("cst_key").alias("customer_number"), F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"), F.col("cst_gndr").alias("gender"),
+        "product_number", "product_id", "category_id", "version_start", "version_cost", "sales_amount", "quantity")
 
 
 def gross_margin_by_category_year(point_in_time: DataFrame) -> DataFrame:
